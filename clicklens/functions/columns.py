@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 # Action log time format: the hour may have one or two digits.
 ACTION_TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
+# The same format as a pattern; text with padding or other separators fails.
+ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+# An integer element of an id list once surrounding spaces are trimmed.
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 # Area tiers used by the product report: area name -> tier label.
 AREA_TIERS = {
@@ -30,7 +34,15 @@ THIRD_PARTY = "Third Party"
 
 def parse_action_time(c: Column | str) -> Column:
     """Timestamp from a `yyyy-MM-dd H:mm:ss` string; null when it does not parse."""
-    return F.try_to_timestamp(F.col(c) if isinstance(c, str) else c, F.lit(ACTION_TIME_FORMAT))
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(col.rlike(ACTION_TIME_PATTERN),
+                  F.try_to_timestamp(col, F.lit(ACTION_TIME_FORMAT)))
+
+
+def integer_or_null(text: Column) -> Column:
+    """bigint of space-trimmed integer text; null for anything else or overflow."""
+    t = F.trim(text)
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
 def parse_id_list(c: Column | str) -> Column:
@@ -40,7 +52,7 @@ def parse_id_list(c: Column | str) -> Column:
     repeats are kept; a null list stays null.
     """
     col = F.col(c) if isinstance(c, str) else c
-    parsed = F.transform(F.split(col, ","), lambda x: F.trim(x).try_cast("bigint"))
+    parsed = F.transform(F.split(col, ","), integer_or_null)
     return F.filter(parsed, lambda x: x.isNotNull())
 
 
