@@ -16,44 +16,55 @@ _INTEGER = r"^-?[0-9]+$"
 CLICK_COLUMNS = ("date", "event_time", "province", "city", "user_id", "ad_id")
 
 
-def _field(parts: Column, i: int) -> Column:
-    return F.get(parts, i)
-
-
 def _integer(c: Column) -> Column:
     return F.when(c.rlike(_INTEGER), c.try_cast("bigint"))
 
 
-def parsed_line_columns(line: Column | str = "line") -> list[Column]:
-    """Columns `valid`, `event_time`, `date`, `province`, `city`, `user_id`, `ad_id`
-    parsed from a message line. Invalid lines get valid = false."""
+def line_is_valid(line: Column | str = "line") -> Column:
+    """True when a message line is a valid click (see the module docstring)."""
     col = F.col(line) if isinstance(line, str) else line
     parts = F.split(col, " ")
-    epoch = _integer(_field(parts, 0))
-    user = _integer(_field(parts, 3))
-    ad = _integer(_field(parts, 4))
-    province, city = _field(parts, 1), _field(parts, 2)
-    valid = (
-        col.isNotNull() & (F.size(parts) == 5)
-        & (F.length(province) > 0) & (F.length(city) > 0)
-        & epoch.isNotNull() & user.isNotNull() & ad.isNotNull()
-    )
-    valid = F.coalesce(valid, F.lit(False))
-    event_time = F.when(valid, F.timestamp_millis(epoch))
-    return [
-        valid.alias("valid"),
+    ok = (col.isNotNull() & (F.size(parts) == 5)
+          & (F.length(F.get(parts, 1)) > 0) & (F.length(F.get(parts, 2)) > 0)
+          & _integer(F.get(parts, 0)).isNotNull() & _integer(F.get(parts, 3)).isNotNull()
+          & _integer(F.get(parts, 4)).isNotNull())
+    return F.coalesce(ok, F.lit(False))
+
+
+def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
+    """`df` plus `valid`, `event_time`, `date`, `province`, `city`, `user_id`
+    and `ad_id` parsed from its message line; the fields are null when the
+    line is invalid.
+
+    The line is split once in its own projection, and the fields are
+    computed from that array, so each row is tokenised a single time.
+    """
+    parts = df.withColumn("_parts", F.split(F.col(line), " "))
+    fields = parts.withColumn("_epoch", _integer(F.get("_parts", 0))).withColumn(
+        "_province", F.get("_parts", 1)).withColumn("_city", F.get("_parts", 2)).withColumn(
+        "_user", _integer(F.get("_parts", 3))).withColumn("_ad", _integer(F.get("_parts", 4)))
+    valid = F.coalesce(
+        F.col(line).isNotNull() & (F.size("_parts") == 5)
+        & (F.length("_province") > 0) & (F.length("_city") > 0)
+        & F.col("_epoch").isNotNull() & F.col("_user").isNotNull() & F.col("_ad").isNotNull(),
+        F.lit(False))
+    flagged = fields.withColumn("valid", valid)
+    event_time = F.when(F.col("valid"), F.timestamp_millis("_epoch"))
+    typed = flagged.select(
+        *[c for c in df.columns], "valid",
         event_time.alias("event_time"),
         F.to_date(event_time).alias("date"),
-        F.when(valid, province).alias("province"),
-        F.when(valid, city).alias("city"),
-        F.when(valid, user).alias("user_id"),
-        F.when(valid, ad).alias("ad_id"),
-    ]
+        F.when(F.col("valid"), F.col("_province")).alias("province"),
+        F.when(F.col("valid"), F.col("_city")).alias("city"),
+        F.when(F.col("valid"), F.col("_user")).alias("user_id"),
+        F.when(F.col("valid"), F.col("_ad")).alias("ad_id"),
+    )
+    return typed
 
 
 def parse_messages(lines: DataFrame) -> DataFrame:
     """Every message with its parsed fields and a `valid` flag; msg columns kept."""
-    return lines.select("*", *parsed_line_columns("line"))
+    return with_parsed_line(lines)
 
 
 def valid_messages(lines: DataFrame) -> DataFrame:
@@ -83,5 +94,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def ad_clicks(lines: DataFrame) -> DataFrame:
     """One typed click per distinct valid line:
     date, event_time, province, city, user_id, ad_id (plus `line`)."""
-    parsed = lines.select("line").distinct().select("line", *parsed_line_columns("line"))
-    return parsed.where(F.col("valid")).select("line", *CLICK_COLUMNS)
+    distinct = lines.select("line").where(line_is_valid("line")).distinct()
+    parsed = with_parsed_line(distinct)
+    # Valid lines always carry a user; stating it keeps every use of this
+    # frame identical, so Spark can reuse one shuffle for all of them.
+    return parsed.where(F.col("user_id").isNotNull()).select("line", *CLICK_COLUMNS)

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.operators import ads
 from clicklens.sinks.tables import BatchStore, insert_new_keys, replace_groups, upsert_add
-from clicklens.sources.ad_lines import CLICK_COLUMNS, parsed_line_columns
+from clicklens.sources.ad_lines import CLICK_COLUMNS, line_is_valid, with_parsed_line
 from clicklens.sources.tables import AD_CLICK_LINES
 
 USER_COUNTS = "ad_user_click_count"
@@ -87,7 +87,7 @@ def dedupe_messages(messages: DataFrame, horizon: str | None = None) -> DataFram
     horizon such as "1 day" Spark keeps lines only that long after their
     arrival, bounding the state for an endless stream.
     """
-    valid = parsed_line_columns("line")[0]
+    valid = line_is_valid("line")
     keyed = messages.withColumn(
         "_dedupe_key",
         F.when(valid, F.col("line")).otherwise(F.concat(F.lit("#"), F.col("msg_id").cast("string"))))
@@ -119,7 +119,7 @@ class AdClickStreamJob:
         """foreachBatch body: update every table for one micro-batch."""
         if self.store.is_committed(batch_id):
             return
-        parsed = batch.select("*", *parsed_line_columns("line"))
+        parsed = with_parsed_line(batch)
         self.store.stage(QUARANTINE, parsed.where(~F.col("valid")).select(
             "msg_id", "topic_partition", "topic_offset", "received_at", "line"), batch_id)
         clicks = parsed.where(F.col("valid")).dropDuplicates(["line"]).select(*CLICK_COLUMNS)

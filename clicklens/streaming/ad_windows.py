@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.sinks.tables import BatchStore, upsert_replace
-from clicklens.sources.ad_lines import parsed_line_columns
+from clicklens.sources.ad_lines import with_parsed_line
 
 DAILY_COUNTS = "ad_user_daily_clicks"
 DAILY_SCHEMA = "date date, user_id bigint, ad_id bigint, click_count bigint"
@@ -25,7 +25,7 @@ DAILY_KEYS = ["date", "user_id", "ad_id"]
 
 def daily_user_clicks_stream(messages: DataFrame, watermark: str = "2 hours") -> DataFrame:
     """Streaming counts per (UTC day, user_id, ad_id) of distinct valid lines."""
-    parsed = messages.select("line", *parsed_line_columns("line")).where(F.col("valid"))
+    parsed = with_parsed_line(messages.select("line")).where(F.col("valid"))
     watermarked = parsed.withWatermark("event_time", watermark)
     # A line's event time is part of the line, so keying the de-duplication
     # on both lets Spark evict a line's state once its time is behind the
