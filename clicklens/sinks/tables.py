@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -60,37 +61,39 @@ def insert_new_keys(current: DataFrame, new_rows: DataFrame, keys: Sequence[str]
 class BatchStore:
     """Tables stored as versions under `root`, committed per batch id.
 
-    Layout: `<root>/<table>/batch=<id>/` holds the table as of batch `id`,
-    `<root>/_commits/` the committed ids. Tables a batch does not write keep
-    the version of the batch that last wrote them.
+    Layout: `<root>/<table>/batch=<id>/` holds what batch `id` wrote of the
+    table and `<root>/_commits/` the commit log of (batch_id, table, part).
+    A table written whole has part "". A table written by partition (e.g. by
+    date) keeps one version per partition: a batch rewrites only the
+    partitions it touches, under `batch=<id>/part=<value>/`, and the current
+    table is the latest committed version of every partition. So a stream
+    that touches a few dates per batch costs the size of those dates, not of
+    the whole table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._log_rows: list[tuple[int, str]] | None = None
+        self._log_rows: list[tuple[int, str, str]] | None = None
+        self._staged: dict[tuple[int, str], list[str]] = {}
 
     def _log(self) -> str:
         return os.path.join(self.root, "_commits")
 
-    def _entries(self) -> list[tuple[int, str]]:
-        """(batch_id, table) of every commit. The log is small metadata; it is
-        read from storage once per store object and then kept up to date by
-        `commit`, so a restarted job sees every earlier commit."""
+    def _entries(self) -> list[tuple[int, str, str]]:
+        """(batch_id, table, part) of every commit. The log is small metadata;
+        it is read from storage once per store object and then kept up to date
+        by `commit`, so a restarted job sees every earlier commit."""
         if self._log_rows is None:
             try:
                 rows = self.spark.read.parquet(self._log()).collect()
-                self._log_rows = [(int(r.batch_id), r.table) for r in rows]
+                self._log_rows = [(int(r.batch_id), r.table, r.part) for r in rows]
             except AnalysisException:
                 self._log_rows = []
         return self._log_rows
 
-    def commits(self) -> DataFrame:
-        """(batch_id, table) of every committed table version."""
-        return self.spark.createDataFrame(self._entries(), "batch_id bigint, table string")
-
     def committed_batches(self) -> set[int]:
-        return {b for b, _ in self._entries()}
+        return {b for b, _, _ in self._entries()}
 
     def is_committed(self, batch_id: int) -> bool:
         return int(batch_id) in self.committed_batches()
@@ -103,35 +106,75 @@ class BatchStore:
         last = self.last_batch()
         return 0 if last is None else last + 1
 
-    def _version_of(self, table: str) -> int | None:
-        ids = [b for b, t in self._entries() if t == table]
-        return max(ids) if ids else None
+    def _versions(self, table: str) -> dict[str, int]:
+        """part -> latest committed batch id that wrote it."""
+        latest: dict[str, int] = {}
+        for b, t, part in self._entries():
+            if t == table and b >= latest.get(part, -1):
+                latest[part] = b
+        return latest
 
-    def path(self, table: str, batch_id: int) -> str:
-        return os.path.join(self.root, table, f"batch={int(batch_id)}")
+    def path(self, table: str, batch_id: int, part: str = "") -> str:
+        base = os.path.join(self.root, table, f"batch={int(batch_id)}")
+        return base if part == "" else os.path.join(base, f"part={part}")
 
-    def read(self, table: str, schema: StructType | str) -> DataFrame:
-        """The committed version of `table`; empty with `schema` before its first commit."""
-        version = self._version_of(table)
-        if version is None:
+    def _read_paths(self, paths: list[str], schema: StructType | str) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table, version))
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read(self, table: str, schema: StructType | str,
+             parts: Sequence[str] | None = None) -> DataFrame:
+        """The committed state of `table` (only `parts`, if given); empty with
+        `schema` before its first commit."""
+        versions = self._versions(table)
+        wanted = versions if parts is None else {p: versions[p] for p in parts if p in versions}
+        return self._read_paths([self.path(table, b, p) for p, b in sorted(wanted.items())],
+                                schema)
 
     def read_all(self, table: str, schema: StructType | str) -> DataFrame:
         """Union of every committed version of an append-only table (e.g. a quarantine)."""
-        ids = sorted({b for b, t in self._entries() if t == table})
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self.path(table, i) for i in ids])
+        paths = sorted({self.path(table, b, p) for b, t, p in self._entries() if t == table})
+        return self._read_paths(paths, schema)
 
     def stage(self, table: str, df: DataFrame, batch_id: int) -> None:
-        """Write `df` as the version of `table` for `batch_id` (not visible until commit)."""
+        """Write `df` as the whole-table version of `table` for `batch_id`
+        (not visible until commit)."""
         df.write.mode("overwrite").parquet(self.path(table, batch_id))
+        self._staged[(int(batch_id), table)] = [""]
+
+    def stage_parts(self, table: str, df: DataFrame, batch_id: int, column: str) -> None:
+        """Write `df` as new versions of the partitions of `table` it holds
+        (by the values of `column`) for `batch_id`; other partitions keep their
+        versions. The column stays inside the files; the folders only name
+        the partition."""
+        base = self.path(table, batch_id)
+        keyed = df.withColumn("part", F.col(column).cast("string"))
+        keyed.write.mode("overwrite").partitionBy("part").parquet(base)
+        self._staged[(int(batch_id), table)] = self._written_parts(base)
+
+    def _written_parts(self, base: str) -> list[str]:
+        """Partition values written under `base`, from a listing of its
+        `part=` folders (file-system metadata, no Spark job)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(base)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+        return sorted(unquote(n[len("part="):]) for n in names if n.startswith("part="))
+
+    def staged(self, table: str, batch_id: int, schema: StructType | str) -> DataFrame:
+        """What this batch staged of `table`, read back from its files."""
+        parts = self._staged.get((int(batch_id), table), [])
+        return self._read_paths([self.path(table, batch_id, p) for p in parts], schema)
 
     def commit(self, batch_id: int, tables: Sequence[str]) -> None:
         """Make the staged versions of `tables` for `batch_id` visible together."""
-        rows = [(int(batch_id), t) for t in tables]
-        log = self.spark.createDataFrame(rows, "batch_id bigint, table string")
+        rows = [(int(batch_id), t, p) for t in tables
+                for p in self._staged.get((int(batch_id), t), [""])]
+        log = self.spark.createDataFrame(rows, "batch_id bigint, table string, part string")
         log.coalesce(1).write.mode("append").parquet(self._log())
         self._entries().extend(rows)
 

@@ -131,37 +131,38 @@ class AdClickStreamJob:
         self.store.commit(batch_id, [QUARANTINE, USER_COUNTS, BLACKLIST, STATS, PROVINCE_TOP,
                                      TREND])
 
-    def _staged(self, name: str, batch_id: int) -> DataFrame:
-        """A table version this batch just wrote, read back so later steps
-        start from the written files instead of recomputing its plan."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.store.path(name, batch_id))
-
     def _update(self, clicks: DataFrame, batch_id: int) -> None:
-        counts = upsert_add(self.table(USER_COUNTS), ads.user_daily_clicks(clicks),
-                            KEYS[USER_COUNTS])
-        self.store.stage(USER_COUNTS, counts, batch_id)
-        counts = self._staged(USER_COUNTS, batch_id)
+        # Event dates of this batch: a handful, late clicks included. Only
+        # these partitions of the dated tables are read and rewritten.
+        dates = [str(r.date) for r in clicks.select("date").distinct().collect()]
+
+        counts = upsert_add(self.store.read(USER_COUNTS, SCHEMAS[USER_COUNTS], dates),
+                            ads.user_daily_clicks(clicks), KEYS[USER_COUNTS])
+        self.store.stage_parts(USER_COUNTS, counts, batch_id, "date")
+        counts = self.store.staged(USER_COUNTS, batch_id, SCHEMAS[USER_COUNTS])
 
         listed = self.blocked_users().select("user_id").where(F.col("user_id").isNotNull())
         offenders = ads.offenders(counts, self.threshold)
         blacklist = insert_new_keys(self.table(BLACKLIST).unionByName(listed), offenders,
                                     ["user_id"])
         self.store.stage(BLACKLIST, blacklist, batch_id)
-        blacklist = self._staged(BLACKLIST, batch_id)
+        blacklist = self.store.staged(BLACKLIST, batch_id, SCHEMAS[BLACKLIST])
 
         stat_delta = ads.running_stats(clicks, blacklist)
-        stats = upsert_add(self.table(STATS), stat_delta, KEYS[STATS])
-        self.store.stage(STATS, stats, batch_id)
-        stats = self._staged(STATS, batch_id)
+        stats = upsert_add(self.store.read(STATS, SCHEMAS[STATS], dates), stat_delta,
+                           KEYS[STATS])
+        self.store.stage_parts(STATS, stats, batch_id, "date")
+        stats = self.store.staged(STATS, batch_id, SCHEMAS[STATS])
 
         touched = stat_delta.select("date", "province").distinct()
         totals = ads.province_clicks(stats.join(touched, ["date", "province"], "left_semi"))
-        top = replace_groups(self.table(PROVINCE_TOP), ads.province_top(totals, self.top_k),
-                             ["date", "province"])
-        self.store.stage(PROVINCE_TOP, top, batch_id)
+        top = replace_groups(self.store.read(PROVINCE_TOP, SCHEMAS[PROVINCE_TOP], dates),
+                             ads.province_top(totals, self.top_k), ["date", "province"])
+        self.store.stage_parts(PROVINCE_TOP, top, batch_id, "date")
 
-        trend = upsert_add(self.table(TREND), ads.minute_clicks(clicks, blacklist), KEYS[TREND])
-        self.store.stage(TREND, trend, batch_id)
+        trend = upsert_add(self.store.read(TREND, SCHEMAS[TREND], dates),
+                           ads.minute_clicks(clicks, blacklist), KEYS[TREND])
+        self.store.stage_parts(TREND, trend, batch_id, "date")
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None,

@@ -50,7 +50,10 @@ class DailyUserClicksJob:
             return
         rows = changed.select(F.to_date(F.col("day.start")).alias("date"), "user_id", "ad_id",
                               "click_count")
-        self.store.stage(DAILY_COUNTS, upsert_replace(self.table(), rows, DAILY_KEYS), batch_id)
+        dates = [str(r.date) for r in rows.select("date").distinct().collect()]
+        current = self.store.read(DAILY_COUNTS, DAILY_SCHEMA, dates)
+        self.store.stage_parts(DAILY_COUNTS, upsert_replace(current, rows, DAILY_KEYS), batch_id,
+                               "date")
         self.store.commit(batch_id, [DAILY_COUNTS])
 
     def start(self, messages: DataFrame, checkpoint: str, watermark: str = "2 hours",
