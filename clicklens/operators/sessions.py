@@ -134,13 +134,15 @@ def sample_quotas(sessions: DataFrame, n: int = 100, keys: tuple[str, ...] = ())
     """
     hourly = sessions_per_hour(sessions, keys)
     by_day = Window.partitionBy(*keys, "start_date")
-    everything = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    first_hour = F.row_number().over(
-        Window.partitionBy(*keys, "start_date").orderBy("start_hour"))
     with_day = hourly.withColumn("day_count", F.sum("session_count").over(by_day))
-    with_day = with_day.withColumn(
-        "days", F.sum(F.when(first_hour == 1, 1).otherwise(0)).over(everything))
-    per_day = _int_div(F.lit(n).cast("long"), F.col("days").cast("long"))
+    if keys:
+        days = hourly.groupBy(*keys).agg(F.count_distinct("start_date").alias("days"))
+        with_day = with_day.join(days, list(keys))
+        day_total = F.col("days")
+    else:
+        # One number for the whole input: a scalar subquery, not a join.
+        day_total = hourly.agg(F.count_distinct("start_date")).scalar()
+    per_day = _int_div(F.lit(n).cast("long"), day_total.cast("long"))
     share = _int_div(F.col("session_count") * per_day, F.col("day_count"))
     return with_day.select(
         *keys, "start_date", "start_hour", "session_count", "day_count",
