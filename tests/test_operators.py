@@ -217,3 +217,32 @@ def test_quantiles_within_rank_tolerance(spark):
            approx.approx_quantiles(df, "visit_length", [0.5, 0.9, 0.99]).collect()}
     for q, v in got.items():
         assert abs(v - q * len(values)) <= 0.01 * len(values)
+
+
+def test_page_hops_match_brute_force_across_buckets(spark):
+    import random
+    rng = random.Random(7)
+    rows, aid = [], 0
+    for s in range(6):
+        t = 0
+        for _ in range(rng.randint(1, 25)):
+            t += rng.choice([0, 0, 1, 3, 30, 700])  # equal times and bucket-crossing gaps
+            aid += 1
+            page = rng.choice([None, 1, 2, 3])
+            rows.append({"action_id": aid, "date": "2026-03-02", "session_id": f"s{s}",
+                         "page_id": page, "action_time": at(t)})
+    acts = clean_actions(action_rows(spark, rows))
+    expected = set()
+    by_session = {}
+    for r in rows:
+        if r["page_id"] is not None:
+            by_session.setdefault(r["session_id"], []).append(r)
+    for s, items in by_session.items():
+        items.sort(key=lambda r: (r["action_time"].split()[0],
+                                  int(r["action_time"].split()[1].split(":")[0]),
+                                  r["action_time"].split()[1][-5:], r["action_id"]))
+        for prev, cur in zip(items, items[1:]):
+            expected.add((s, cur["action_id"], prev["page_id"], cur["page_id"]))
+    for width in (2, 600):
+        got = {tuple(r) for r in funnel.page_hops(acts, bucket_seconds=width).collect()}
+        assert got == expected
