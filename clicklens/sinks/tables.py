@@ -21,7 +21,6 @@ import os
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -85,13 +84,20 @@ class BatchStore:
         it is read from storage once per store object and then kept up to date
         by `commit`, so a restarted job sees every earlier commit."""
         if self._log_rows is None:
-            try:
+            self._log_rows = []
+            fs, path = self._filesystem(self._log())
+            if fs.exists(path):
                 rows = self.spark.read.parquet(self._log()).collect()
                 self._log_rows = [(int(r.batch_id), r.table, r.part) for r in rows]
-            except AnalysisException:
-                self._log_rows = []
         return self._log_rows
 
+    def _filesystem(self, location: str):
+        """(Hadoop FileSystem, Path) of `location`, for metadata calls."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(location)
+        return path.getFileSystem(conf), path
+
     def committed_batches(self) -> set[int]:
         return {b for b, _, _ in self._entries()}
 
@@ -156,10 +162,7 @@ class BatchStore:
     def _written_parts(self, base: str) -> list[str]:
         """Partition values written under `base`, from a listing of its
         `part=` folders (file-system metadata, no Spark job)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(base)
-        fs = path.getFileSystem(conf)
+        fs, path = self._filesystem(base)
         if not fs.exists(path):
             return []
         names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
