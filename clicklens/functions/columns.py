@@ -6,7 +6,7 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Action log time format: the hour may have one or two digits.
@@ -106,3 +106,15 @@ def sorted_distinct_join(c: Column | str, sep: str = ",") -> Column:
     """Aggregate: distinct non-null strings of a group, sorted and joined by `sep`."""
     col = F.col(c) if isinstance(c, str) else c
     return F.array_join(F.array_sort(F.collect_set(col)), sep)
+
+
+def with_time_keys(df: DataFrame, ts: str, prefix: str = "") -> DataFrame:
+    """Adds the UTC grouping keys of timestamp column `ts`: date, hour, minute
+    and minute_start (the timestamp cut to the minute)."""
+    minute_start = F.date_trunc("minute", F.col(ts))
+    return df.withColumns({
+        f"{prefix}minute_start": minute_start,
+        f"{prefix}date": F.to_date(minute_start),
+        f"{prefix}hour": F.hour(minute_start),
+        f"{prefix}minute": F.minute(minute_start),
+    })

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.functions.columns import with_time_keys
+
 # Clicks by one user on one ad in one day at which the user is banned.
 BLACKLIST_THRESHOLD = 100
 
@@ -68,13 +70,8 @@ def province_top(province_totals: DataFrame, k: int = 3) -> DataFrame:
 def minute_clicks(clicks: DataFrame, listed: DataFrame) -> DataFrame:
     """Blacklist-free clicks per UTC event minute and ad:
     date, hour, minute, ad_id, click_count."""
-    minute = clicks.withColumn("minute_start", F.date_trunc("minute", "event_time"))
-    counts = _clean_counts(minute, listed, ["minute_start", "ad_id"])
-    return counts.select(
-        F.to_date("minute_start").alias("date"),
-        F.hour("minute_start").alias("hour"),
-        F.minute("minute_start").alias("minute"),
-        "ad_id", "click_count")
+    minute = with_time_keys(clicks.drop("date"), "event_time")
+    return _clean_counts(minute, listed, ["date", "hour", "minute", "ad_id"])
 
 
 def minute_clicks_last_hour(clicks: DataFrame, listed: DataFrame,
