@@ -246,3 +246,33 @@ def test_page_hops_match_brute_force_across_buckets(spark):
     for width in (2, 600):
         got = {tuple(r) for r in funnel.page_hops(acts, bucket_seconds=width).collect()}
         assert got == expected
+
+
+def test_task_params_decode_and_validity(spark):
+    from clicklens.sources.tables import TASK_REQUESTS
+    from clicklens.sources.tasks import decode_tasks
+    params = {
+        1: '{"startDate": ["  2026-03-19"], "endDate": ["2026-03-27"], "startAge": ["19"], '
+           '"professionals": ["A, B,,"], "categoryIds": ["4,30,x, 5"]}',
+        2: '{"startDate": ["2026-03-02"], "endDate": ["2026-03-04',
+        3: None,
+        4: '{"startDate": ["2026-03-02"], "endDate": ["2026-03-04"], "targetPageFlow": ["4"]}',
+        5: '{"startDate": ["2026-03-02"], "endDate": ["2026-03-04"], "targetPageFlow": ["3,4,3"]}',
+        6: '{"startDate": ["2026-03-02"], "endDate": ["2026-03-04"]}',
+        7: '{"startDate": [20260302], "endDate": ["2026-03-04"], "endAge": [40]}',
+    }
+    types = {1: "session", 2: "product", 3: "session", 4: "page", 5: "page", 6: "report",
+             7: "session"}
+    rows = [(i, f"t{i}", "2026-03-30 00:00:00", None, None, types[i], "created", p)
+            for i, p in params.items()]
+    got = {r.task_id: r for r in decode_tasks(spark.createDataFrame(rows, TASK_REQUESTS)).collect()}
+    assert {i: r.valid for i, r in got.items()} == {1: True, 2: False, 3: False, 4: False,
+                                                    5: True, 6: False, 7: False}
+    first = got[1]
+    assert (first.start_date, first.end_date) == (dt.date(2026, 3, 19), dt.date(2026, 3, 27))
+    assert (first.start_age, first.end_age) == (19, None)
+    assert first.professionals == ["A", "B"]
+    assert first.category_ids == [4, 30, 5]
+    assert first.cities is None
+    assert got[5].page_flow == [3, 4, 3]
+    assert got[7].end_age == 40
