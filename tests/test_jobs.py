@@ -48,3 +48,22 @@ def test_command_line_report(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "top")
     main(["report", "top_categories", sf001, "--out", out])
     assert spark.read.parquet(out).count() == 10
+
+
+def test_cohort_sample_draws_exact_quotas_from_the_cohort(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from clicklens.operators import sessions
+    cohorts = task_reports.session_cohorts(spark, sf001)
+    drawn = task_reports.cohort_sample(spark, sf001)
+    quotas = sessions.sample_quotas(cohorts, task_reports.SAMPLE_SIZE, keys=("task_id",))
+    per_hour = drawn.groupBy("task_id", F.to_date("start_time").alias("start_date"),
+                             F.hour("start_time").alias("start_hour")).count()
+    joined = quotas.join(per_hour, ["task_id", "start_date", "start_hour"], "left").fillna(
+        0, ["count"])
+    assert joined.where(F.col("count") != F.col("quota")).count() == 0
+    assert drawn.join(cohorts, ["task_id", "session_id"], "left_anti").count() == 0
+    assert drawn.count() == drawn.select("task_id", "session_id").distinct().count()
+    again = task_reports.cohort_sample(spark, sf001)
+    assert rows_of(drawn.select("task_id", "session_id")) == rows_of(
+        again.select("task_id", "session_id"))
