@@ -29,6 +29,15 @@ def partition_date(c: str = "date"):
     return F.try_to_date(F.col(c), "yyyy-MM-dd")
 
 
+def _date_of(raw: DataFrame):
+    """The date column as a date: used as is when the table already stores a
+    date (e.g. the ingested, date-partitioned log, where a join on it can
+    prune partitions), parsed from text otherwise."""
+    if dict(raw.dtypes).get("date") == "date":
+        return F.col("date")
+    return partition_date("date")
+
+
 def with_parsed_time(raw: DataFrame) -> DataFrame:
     """Adds `ts`, the parsed action time (null when it does not parse)."""
     return raw.withColumn("ts", parse_action_time("action_time"))
@@ -47,7 +56,7 @@ def clean_actions(raw: DataFrame) -> DataFrame:
     deduped = parsed.dropDuplicates(["action_id"])
     return deduped.select(
         "action_id",
-        partition_date("date").alias("date"),
+        _date_of(raw).alias("date"),
         "user_id", "session_id", "page_id",
         F.col("ts").alias("action_time"),
         "search_keyword", "click_category_id", "click_product_id",
@@ -86,6 +95,8 @@ def scan_actions(raw: DataFrame, start: dt.date | str, end: dt.date | str) -> Da
     date comparison after it keeps the result exact for malformed strings.
     """
     lo, hi = _as_date_string(start), _as_date_string(end)
+    if dict(raw.dtypes).get("date") == "date":
+        return raw.where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     day = partition_date("date")
     return raw.where(
         (F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi))
