@@ -16,12 +16,29 @@ from pyspark.sql import functions as F
 
 # HyperLogLog++ relative standard error used for distinct counts.
 DISTINCT_RSD = 0.01
+# Groups whose sketch estimate is below this are counted exactly.
+EXACT_BELOW = 1000
 
 
 def approx_distinct_per(df: DataFrame, keys: Sequence[str], column: str, alias: str,
-                        rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct non-null `column` values per `keys`."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias(alias))
+                        rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct non-null `column` values per `keys`: a HyperLogLog++ sketch
+    per group, and an exact count for groups the sketch puts below
+    `exact_below`.
+
+    Spark's sketch has no sparse mode, so in a group of a handful of values
+    two of them can share a register and the estimate is one short, a large
+    relative error. Small groups are therefore recounted exactly from their
+    own rows; only they are shuffled for it, at most `exact_below` values
+    each. Large groups keep the sketch's error (`rsd`).
+    """
+    keys = list(keys)
+    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_approx"))
+    small = sketch.where(F.col("_approx") < exact_below).select(*keys)
+    exact = df.join(small, keys, "left_semi").groupBy(*keys).agg(
+        F.count_distinct(column).alias("_exact"))
+    return sketch.join(exact, keys, "left").select(
+        *keys, F.coalesce(F.col("_exact"), F.col("_approx")).alias(alias))
 
 
 def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float],
