@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,13 +38,20 @@ _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
 
 
-def chunk_borders(data: np.ndarray) -> np.ndarray:
-    """Where chunks begin: at blanks between two words that a hash of the 8 bytes before picks."""
+def chunk_borders(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where chunks begin within texts that lie end to end, each chunk's text, and the hash that chose it.
+
+    Chunks begin at blanks between two words that a hash of the 8 bytes before picks.
+    """
     if len(data) < 16:
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     at = np.flatnonzero((data[8:-1] == 0x20) & _IS_LETTER[data[7:-2]] & _IS_LETTER[data[9:]]) + 8
-    before = np.ndarray((len(data) - 7,), dtype="<u8", buffer=np.ascontiguousarray(data), strides=(1,))[at - 8]
-    return at[words.mix(before) % np.uint64(WORDS_PER_CHUNK) == 0]
+    hashes = words.mix(np.ndarray((len(data) - 7,), dtype="<u8", buffer=np.ascontiguousarray(data), strides=(1,))[at - 8])
+    chosen = hashes % np.uint64(WORDS_PER_CHUNK) == 0
+    at, hashes = at[chosen], hashes[chosen]
+    text = np.searchsorted(offsets, at, "right") - 1
+    inside = (at - offsets[text] >= 8) & (at + 1 < offsets[text + 1])
+    return at[inside], text[inside], hashes[inside]
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -62,7 +70,6 @@ class BytePairCodec:
         self.special = {t["content"]: t["id"] for t in read["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): i for token, i in read["model"]["vocab"].items()
                  if token not in self.special}
-        self.bytes_of = {i: token for token, i in ranks.items()} | {i: t.encode() for t, i in self.special.items()}
         self.fast = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
                                       special_tokens=self.special)
         self.exact = Tokenizer.from_str(tokenizer_json)
@@ -110,9 +117,9 @@ class BytePairCodec:
                 return left[:-width] + again + right[width:]
             width *= 2
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """Tokens of a text, chunk by chunk."""
-        borders = [0, *chunk_borders(np.frombuffer(text, dtype=np.uint8)).tolist(), len(text)]
+    def encode(self, text: bytes, borders: list[int]) -> np.ndarray:
+        """Tokens of a text, chunk by chunk; `borders` says where the second and later chunks begin."""
+        borders = [0, *borders, len(text)]
         parts: list[np.ndarray] = []
         last: list[int] = []
         for start, end in zip(borders[:-1], borders[1:]):
@@ -127,8 +134,16 @@ class BytePairCodec:
             last = joined[settled:]
         return np.concatenate([*parts, np.array(last, dtype=np.int32)])
 
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """Tokens of each text of a column; a null text has none."""
+        data, offsets = words.text_bytes(texts)
+        borders, of, _ = chunk_borders(data, offsets)
+        first = np.searchsorted(of, np.arange(len(offsets)))
+        return [self.encode(data[start:end].tobytes(), (borders[a:b] - start).tolist())
+                for start, end, a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), first[:-1], first[1:])]
+
     def decode_bytes(self, tokens: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, tokens))
+        return self.fast.decode_bytes(tokens)
 
     def decode(self, tokens: list[int]) -> str:
         """The text of tokens; bytes that are no UTF-8 become replacement characters."""
@@ -143,14 +158,17 @@ def codec(tokenizer_json: str) -> BytePairCodec:
 
 @F.arrow_udf(LongType())
 def passage_signature(texts: pa.Array) -> pa.Array:
-    """The smallest hash of a text's chunks; texts that share most chunks mostly share it."""
+    """The smallest hash among a text's chunk borders; texts that share most chunks mostly share it.
+
+    Texts of a single chunk are told apart by their beginning.
+    """
     data, offsets = words.text_bytes(texts)
-    found = []
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        text = data[start:end]
-        borders = [0, *chunk_borders(text).tolist(), len(text)]
-        found.append(min(int.from_bytes(hashlib.blake2b(text[a:b], digest_size=8).digest(), "little", signed=True)
-                         for a, b in zip(borders[:-1], borders[1:])))
+    _, of, hashes = chunk_borders(data, offsets)
+    found = np.array([zlib.crc32(data[a:min(a + 64, b)]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())],
+                     dtype=np.int64)
+    if len(of):
+        first = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+        found[of[first]] = np.minimum.reduceat(hashes, first).view(np.int64)
     return pa.array(found, pa.int64())
 
 
@@ -169,7 +187,7 @@ def encoded_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         own = codec(tokenizer_json)
         for batch in batches:
             for piece in pieces(batch, "text"):
-                tokens = [own.encode(text.as_py() or b"") for text in piece.column("text").cast(pa.large_binary())]
+                tokens = own.encode_all(piece.column("text"))
                 offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets),
