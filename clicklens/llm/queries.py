@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clicklens.llm import (byte_pairs, language_centroids, quality_rules, similar_texts, source_mixing,
-                           url_reputation, vector_neighbors, web_archive)
+from clicklens.llm import (byte_pairs, language_centroids, quality_rules, repeated_passages as passages,
+                           similar_texts, source_mixing, url_reputation, vector_neighbors, web_archive)
 
 #: What editors decided about parts of the web; other pages are judged by their host's reputation.
 URL_RULES = [
@@ -81,3 +81,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return (language_centroids.predicted_languages(documents, model)
             .withColumn("held_out", F.coalesce(quarter == 2, F.lit(False)))
             .select("doc_id", "held_out", "lang_pred", "score", "fits"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages of earlier ones, as counts and a digest."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return passages.without_repeated_passages(documents).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
