@@ -70,7 +70,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
-    return similar_texts.similar_text_classes(_table(spark, folder, "documents"))
+    return similar_texts.similar_text_classes(_table(spark, folder, "documents"), percent=90, words_each=3)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 from clicklens.llm import words
 from clicklens.llm.frames import pieces
@@ -72,8 +73,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def _place(hashes: np.ndarray) -> np.ndarray:
-    """An anchor's place in the bitmap."""
-    return (hashes >> np.uint64(34)).astype(np.int64)
+    """An anchor's place in the bitmap; anchors have small hashes, so these are mixed again."""
+    return (words.mix(hashes) >> np.uint64(34)).astype(np.int64)
 
 
 def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -379,3 +380,24 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     row_type = joined.select("row").schema["row"].dataType.simpleString()
     return joined.select("row", "text", "spans").mapInArrow(
         _without_spans(length), f"row {row_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+
+
+@F.arrow_udf(StringType())
+def _whole_characters(kept: pa.Array) -> pa.Array:
+    """Bytes as text, without what is left of characters that were cut."""
+    return pa.array([None if text is None else text.decode("utf-8", "ignore") for text in kept.to_pylist()],
+                    pa.string())
+
+
+def texts_without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """`docs` with its texts shortened by the passages of earlier documents.
+
+    All rows and columns stay; a column n_chars follows the new text, and null
+    texts stay null. See `without_repeated_passages`.
+    """
+    shortened = without_repeated_passages(docs, length).withColumn("left", _whole_characters("kept"))
+    row = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), F.col("left")))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(F.col("row.text").isNotNull(), F.length("left"))
+                            .cast(docs.schema["n_chars"].dataType))
+    return shortened.select(row.alias("row")).select("row.*")

@@ -1,8 +1,8 @@
-"""Join texts whose sets of three-word shingles are nearly equal.
+"""Join texts whose sets of word shingles are nearly equal.
 
 Every text's distinct shingles are hashed into groups. Two linked texts differ
 in fewer shingles than there are groups, so at least one group is the same in
-both: texts that share a group's content meet in one shard and no link is lost.
+both: texts that share a group's content meet in one shard.
 Within a shard the group counts of each text are a point of an R-tree. The sum
 of the smaller counts of two points bounds the shingles the texts can share, so
 the tree rules out most pairs; the rest are compared shingle by shingle.
@@ -20,8 +20,9 @@ from clicklens.llm import words
 from clicklens.llm.components import connected_components
 from clicklens.llm.frames import pieces, small_side, stored
 
-#: Texts are linked from this share of common shingles, in percent of the union.
-PERCENT = 90
+#: Groups of a text that are used to find partners. Each is unchanged in a linked
+#: text with a chance of over a third, so none is in one of 10**12 links at most.
+GROUPS_USED = 64
 #: Shingles of all texts compared together in one task.
 SHARD_SHINGLES = 4_000_000
 #: Coordinates of a point in the R-tree.
@@ -32,31 +33,30 @@ FAN_OUT = 16
 _SET_COLUMNS = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, group_keys array<bigint>"
 
 
-def shingle_sets(column: pa.Array) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text.
+def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles of `size` words.
 
-    A-Z are lower-cased. A text of one or two words has one shingle, the whole
+    A-Z are lower-cased. A text with fewer words has one shingle, the whole
     sequence; a null text or one without words has none.
     """
     data, offsets = words.text_bytes(column)
     data = words.lower_ascii(data)
     starts, ends, first = words.word_bounds(data, offsets)
     hashes = words.word_hashes(data, starts, ends)
-    shingles = words.shingle_hashes(hashes)
+    shingles = words.shingle_hashes(hashes, size)
     sets = []
     for begin, end in zip(first[:-1].tolist(), first[1:].tolist()):
-        if end - begin >= 3:
-            found = np.sort(shingles[begin:end - 2])
+        if end - begin >= size:
+            found = np.sort(shingles[begin:end - size + 1])
             sets.append(found[np.append(True, found[1:] != found[:-1])])
         elif end > begin:
-            whole = hashes[begin:begin + 1] * np.uint64(3)
-            sets.append(words.mix(whole + hashes[end - 1:end] if end - begin == 2 else whole))
+            sets.append(words.mix(words.shingle_hashes(hashes[begin:end], end - begin) + np.uint64(end - begin)))
         else:
             sets.append(hashes[:0])
     return sets
 
 
-def size_classes(percent: int) -> np.ndarray:
+def size_classes() -> np.ndarray:
     """Lower bounds of the classes of set sizes that share a number of groups."""
     bounds = [1]
     while bounds[-1] < 1 << 40:
@@ -71,10 +71,10 @@ def group_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     b * (100 - percent) / percent shingles, so one more group than that leaves
     one unchanged. The number of groups follows from the class of the smaller
     size, hence a set also gives the keys of the class below when a partner may
-    lie in it. A set with an empty group is dealt out again by another hash,
+    lie in it, and large sets give the keys of some groups only. A set with an empty group is dealt out again by another hash,
     since an empty group, equal in both, tells nothing.
     """
-    bounds = size_classes(percent)
+    bounds = size_classes()
     sizes = np.array([len(x) for x in sets], dtype=np.int64)
     keys: list[list[np.ndarray]] = [[] for _ in sets]
     lowest = np.searchsorted(bounds, -(-sizes * percent // 100), "right") - 1
@@ -83,16 +83,19 @@ def group_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     deal = 0
     while todo:
         count = np.array([(bounds[c + 1] - 1) * (100 - percent) // percent + 1 for _, c in todo])
-        first = np.concatenate([[0], np.cumsum(count)])
+        groups = np.minimum(count, GROUPS_USED)
+        first = np.concatenate([[0], np.cumsum(groups)])
         member = np.concatenate([sets[i] for i, _ in todo])
         of = np.repeat(np.arange(len(todo)), [sizes[i] for i, _ in todo])
         spread = words.mix(member + np.uint64(deal))
-        slot = first[of] + ((spread >> np.uint64(20)) % count[of].astype(np.uint64)).astype(np.int64)
+        slot = ((spread >> np.uint64(20)) % count[of].astype(np.uint64)).astype(np.int64)
+        used = slot < GROUPS_USED
+        spread, slot = spread[used], first[of[used]] + slot[used]
         sums = np.zeros(first[-1], dtype=np.uint64)
         np.add.at(sums, slot, spread)
         filled = np.zeros(first[-1], dtype=bool)
         filled[slot] = True
-        owner = np.repeat(np.arange(len(todo)), count)
+        owner = np.repeat(np.arange(len(todo)), groups)
         place = (np.arange(first[-1]) - first[owner]).astype(np.uint64)
         label = np.array([c for _, c in todo], dtype=np.uint64)[owner]
         keyed = words.mix(sums ^ words.mix(place * np.uint64(64 * 256) + label * np.uint64(64) + np.uint64(deal)))
@@ -109,11 +112,11 @@ def group_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     return [np.concatenate(k) if k else np.zeros(0, dtype=np.uint64) for k in keys]
 
 
-def _set_rows(percent: int):
+def _set_rows(percent: int, size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
-                sets = shingle_sets(piece.column("text"))
+                sets = shingle_sets(piece.column("text"), size)
                 keys = group_keys(sets, percent)
                 offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
                 flat = np.concatenate(keys).view(np.int64)
@@ -178,7 +181,7 @@ def shard_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tu
     return links
 
 
-def _shard_rows(percent: int):
+def _shard_rows(percent: int, size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, ids, sets = None, [], []
 
@@ -190,7 +193,7 @@ def _shard_rows(percent: int):
             names = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "tile_a", "tile_b"))))
             docs, at = batch.column("doc_id").to_pylist(), 0
             for piece in pieces(batch, "text"):
-                for own in shingle_sets(piece.column("text")):
+                for own in shingle_sets(piece.column("text"), size):
                     if names[at] != shard:
                         yield from found()
                         shard, ids, sets = names[at], [], []
@@ -201,19 +204,20 @@ def _shard_rows(percent: int):
     return rows
 
 
-def similar_text_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar_text_classes(docs: DataFrame, percent: int = 80, words_each: int = 5) -> DataFrame:
     """One row per row of `docs` (doc_id, text) with the class of texts it is linked to.
 
     Returns doc_id, n_shingles (size of its shingle set) and component_id, the
-    smallest doc_id it can reach over links. Texts link when their shingle sets
-    overlap in at least `percent` percent of their union (50 to 99).
+    smallest doc_id it can reach over links. Texts link when their sets of
+    shingles of `words_each` words overlap in at least `percent` percent of
+    their union (50 to 99).
 
     Null or wordless texts have no shingles and are linked with nothing. Rows
     that repeat a doc_id count as one document. A row without doc_id keeps a
     null component_id and links nothing. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sets = stored(texts.mapInArrow(_set_rows(percent), _SET_COLUMNS), "shingle-sets")
+    sets = stored(texts.mapInArrow(_set_rows(percent, words_each), _SET_COLUMNS), "shingle-sets")
     # Texts with equal sets form one class; only its smallest doc_id goes on.
     same = ["n_shingles", "set_a", "set_b"]
     classes = stored(sets.where("n_shingles > 0 and doc_id is not null")
@@ -242,7 +246,7 @@ def similar_text_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = (texts.join(small_side(tiles), "doc_id")
              .repartition("hub", "tile_a", "tile_b").sortWithinPartitions("hub", "tile_a", "tile_b")
              .select("hub", "tile_a", "tile_b", "doc_id", "text")
-             .mapInArrow(_shard_rows(percent), "node bigint, other bigint"))
+             .mapInArrow(_shard_rows(percent, words_each), "node bigint, other bigint"))
     links = links.unionByName(copies.select(F.col("doc_id").alias("node"), F.col("first_id").alias("other")))
     components = stored(connected_components(links), "components")
     return (sets.select("doc_id", "n_shingles")
@@ -250,11 +254,11 @@ def similar_text_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def one_text_per_class(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def one_text_per_class(docs: DataFrame, percent: int = 80, words_each: int = 5) -> DataFrame:
     """`docs` without the texts linked to one with a smaller doc_id; all columns stay.
 
     Rows with no words or no doc_id are linked with nothing and stay.
     """
-    linked = stored(similar_text_classes(docs, percent).where("component_id < doc_id").select("doc_id").distinct(),
+    linked = stored(similar_text_classes(docs, percent, words_each).where("component_id < doc_id").select("doc_id").distinct(),
                     "linked-texts")
     return docs.join(small_side(linked), "doc_id", "left_anti")

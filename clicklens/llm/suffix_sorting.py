@@ -19,29 +19,41 @@ import numpy as np
 MERGE_TUPLES = 1 << 16
 
 
-def _ranks(major: np.ndarray | None, minor: np.ndarray) -> np.ndarray:
-    """Ranks from 0 of pairs, equal for equal pairs."""
-    order = np.argsort(minor, kind="stable") if major is None else np.lexsort((minor, major))
-    new = np.zeros(len(order), dtype=np.int64)
-    new[1:] = minor[order[1:]] != minor[order[:-1]]
-    if major is not None:
-        new[1:] |= major[order[1:]] != major[order[:-1]]
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Ranks from 0, equal for equal keys."""
+    order = np.argsort(keys)
+    keys = keys[order]
     ranks = np.empty(len(order), dtype=np.int64)
-    ranks[order] = np.cumsum(new)
+    ranks[order] = np.cumsum(np.append(0, keys[1:] != keys[:-1]))
     return ranks
 
 
+def _pair_ranks(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """Ranks of pairs of ranks; each stays below the number of suffixes in memory."""
+    return _ranks(major * (int(minor.max()) + 1) + minor)
+
+
 def _stretch_names(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Order-preserving names of the stretches from `starts` to `ends`, both included."""
     bits = max(1, int(symbols.max()).bit_length())
     per_word = max(1, 63 // bits)
-    names = None
-    for at in range(0, int((ends - starts).max()) + 1, per_word):
+
+    def words(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         word = np.zeros(len(starts), dtype=np.int64)
-        for i in range(at, at + per_word):
-            place = starts + i
-            word = (word << bits) | np.where(place <= ends, symbols[np.minimum(place, ends)], 0)
-        names = _ranks(names, word)
+        for i in range(per_word):
+            place = np.minimum(starts + i, ends)
+            word = (word << bits) | np.where(starts + i <= ends, symbols[place], 0)
+        return word
+
+    names = _ranks(words(starts, ends))
+    longer = np.flatnonzero(ends - starts >= per_word)
+    at = per_word
+    while len(longer):
+        rest = np.zeros(len(starts), dtype=np.int64)
+        rest[longer] = 1 + _ranks(words(starts[longer] + at, ends[longer]))
+        names = _pair_ranks(names, rest)
+        at += per_word
+        longer = longer[ends[longer] - starts[longer] >= at]
     return names
 
 
@@ -74,7 +86,7 @@ def suffix_ranks(text: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarr
     starts = wanted[open_places]
     if len(starts):
         following = np.searchsorted(places, starts, "right")
-        ranks[open_places] = 1 + _ranks(_stretch_names(symbols, starts, places[following]), known[following])
+        ranks[open_places] = 1 + _pair_ranks(_stretch_names(symbols, starts, places[following]), known[following])
     return ranks
 
 

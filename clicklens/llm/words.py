@@ -22,8 +22,6 @@ _TO_LOWER[65:91] += 32
 # Keeps the lowest n bytes of a little-endian 8-byte load.
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
-_THIRD = np.uint64(0x165667B19E3779F9)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -84,8 +82,10 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
-def shingle_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A hash of every three words in a row; element i covers words i, i + 1 and i + 2."""
-    if len(hashes) < 3:
-        return np.zeros(0, dtype=np.uint64)
-    return mix(hashes[:-2] * _MULTIPLIER + mix(hashes[1:-1] * _SECOND + hashes[2:] * _THIRD))
+def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every `size` words in a row; element i covers words i to i + size - 1."""
+    count = max(0, len(hashes) - size + 1)
+    shingles = hashes[:count]
+    for i in range(1, size):
+        shingles = mix(shingles * _MULTIPLIER + hashes[i:count + i])
+    return shingles
