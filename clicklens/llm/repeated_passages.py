@@ -303,6 +303,8 @@ def _repeated_spans(length: int):
                 [pa.array(run["doc_id"]), pa.array(run["text_key"]), pa.array(span)], ["doc_id", "text_key", "span"])
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker may still hold the bitmap of the stage before.
+        _bitmap.cache_clear()
         codec, number, shard, folder = pa.Codec("zstd"), None, None, None
         try:
             for batch in batches:
@@ -368,7 +370,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
      .repartition("part").sortWithinPartitions("part").mapInArrow(_shared_places, "part int, bits binary")
      .write.parquet(bitmap))
     # Shards follow the number of shuffle partitions, which follows the size of the input.
-    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     spans = (texts.mapInArrow(_packed_passages(length, shards, bitmap),
                               "shard int, passages int, raw_bytes bigint, packed binary")
              .repartition("shard").sortWithinPartitions("shard")
