@@ -13,7 +13,7 @@ import hashlib
 import json
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: One in so many word ends is a chunk border.
 WORDS_PER_CHUNK = 256
 #: Bytes of text whose tokens a task remembers.
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 8 << 20
 #: Tokens on each side of a border that are encoded again at first.
 SEAM_TOKENS = 4
 
@@ -72,12 +72,18 @@ class BytePairCodec:
                  if token not in self.special}
         self.fast = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
                                       special_tokens=self.special)
-        self.exact = Tokenizer.from_str(tokenizer_json)
-        self.exact.no_truncation()
-        self.exact.no_padding()
-        self.remembered: dict[bytes, list[int]] = {}
+        self.tokenizer_json = tokenizer_json
+        self.remembered: dict[bytes, np.ndarray] = {}
         self.size = 0
 
+    @cached_property
+    def exact(self) -> Tokenizer:
+        """The slower tokenizer of the file itself, for what the fast one cannot split."""
+        tokenizer = Tokenizer.from_str(self.tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode_whole(self, text: bytes) -> list[int]:
         """Tokens of a text encoded in one go."""
         text = text.decode("utf-8", "replace")
@@ -86,10 +92,10 @@ class BytePairCodec:
             return self.exact.encode(text, add_special_tokens=False).ids
         return self.fast.encode(text, allowed_special="all")
 
-    def _chunk(self, chunk: bytes) -> list[int]:
+    def _chunk(self, chunk: bytes) -> np.ndarray:
         tokens = self.remembered.get(chunk)
         if tokens is None:
-            tokens = self.encode_whole(chunk)
+            tokens = np.array(self.encode_whole(chunk), dtype=np.int32)
             self.remembered[chunk] = tokens
             self.size += len(chunk)
             while self.size > REMEMBERED_BYTES:
@@ -98,12 +104,12 @@ class BytePairCodec:
                 del self.remembered[oldest]
         return tokens
 
-    def _join(self, left: list[int], right: list[int]) -> list[int]:
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Tokens of two neighbouring passages, of which each is encoded by itself."""
         width = SEAM_TOKENS
         while True:
             whole = width >= len(left) and width >= len(right)
-            seam = left[-width:] + right[:width]
+            seam = left[-width:].tolist() + right[:width].tolist()
             raw = self.decode_bytes(seam)
             try:
                 raw.decode("utf-8")
@@ -114,25 +120,25 @@ class BytePairCodec:
             again = self.encode_whole(raw)
             # Agreement at both ends: the tokens next to the seam's outer edges are unchanged.
             if whole or again == seam or (again[:2] == seam[:2] and again[-2:] == seam[-2:] and width > SEAM_TOKENS):
-                return left[:-width] + again + right[width:]
+                return np.concatenate([left[:-width], np.array(again, dtype=np.int32), right[width:]])
             width *= 2
 
     def encode(self, text: bytes, borders: list[int]) -> np.ndarray:
         """Tokens of a text, chunk by chunk; `borders` says where the second and later chunks begin."""
         borders = [0, *borders, len(text)]
         parts: list[np.ndarray] = []
-        last: list[int] = []
+        last = np.zeros(0, dtype=np.int32)
         for start, end in zip(borders[:-1], borders[1:]):
             tokens = self._chunk(text[start:end])
-            if not last:
+            if not len(last):
                 last = tokens
                 continue
             joined = self._join(last, tokens)
             # What lies more than a chunk back can no longer change.
             settled = max(0, len(joined) - len(tokens))
-            parts.append(np.array(joined[:settled], dtype=np.int32))
+            parts.append(joined[:settled])
             last = joined[settled:]
-        return np.concatenate([*parts, np.array(last, dtype=np.int32)])
+        return np.concatenate([*parts, last])
 
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
         """Tokens of each text of a column; a null text has none."""
