@@ -30,8 +30,8 @@ from clicklens.plans.workspace import new_run_folder
 #: Bytes of a repeated passage at least.
 LENGTH = 50
 ANCHOR_BYTES = 16
-#: The bitmap of anchors has 2**30 places in this many parts. When it fills up, more text is compared.
-MAP_PARTS, PART_BITS = 256, 22
+#: The bitmap of anchors has 2**29 places in this many parts. When it fills up, more text is compared.
+MAP_PARTS, PART_BITS = 256, 21
 #: Text whose passages are packed together, and text sorted in memory at once.
 PACK_BYTES, BLOCK_BYTES = 4 << 20, 3 << 20
 #: Places looked at together; positions within them fit in 24 bits.
@@ -74,7 +74,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 
 def _place(hashes: np.ndarray) -> np.ndarray:
     """An anchor's place in the bitmap; anchors have small hashes, so these are mixed again."""
-    return (words.mix(hashes) >> np.uint64(34)).astype(np.int64)
+    return (words.mix(hashes) >> np.uint64(35)).astype(np.int64)
 
 
 def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -142,7 +142,7 @@ def _shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 @lru_cache(maxsize=1)
 def _bitmap(path: str) -> np.ndarray:
-    """The whole bitmap from the shared folder, 2**27 bytes whatever the corpus."""
+    """the whole bitmap from the shared folder, 2**26 bytes whatever the corpus."""
     store, name = fs.FileSystem.from_uri(path)
     bits = np.zeros((MAP_PARTS, (1 << PART_BITS) // 8), dtype=np.uint8)
     for file in store.get_file_info(fs.FileSelector(name)):
