@@ -81,6 +81,17 @@ def area_level(area: Column | str, tiers: dict[str, str] | None = None,
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+def parsed_json(text: Column) -> Column:
+    """The JSON value a text holds, as a variant; null if anything else is in the text.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array, where whatever follows is an error.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def product_status(extend_info: Column | str) -> Column:
     """'Self' when the JSON object's top-level product_status is 0, else 'Third Party'.
 
@@ -88,10 +99,11 @@ def product_status(extend_info: Column | str) -> Column:
     The value may be the number 0 or the text "0".
     """
     col = F.col(extend_info) if isinstance(extend_info, str) else extend_info
-    is_object = F.json_object_keys(col).isNotNull()
-    value = F.get_json_object(col, "$.product_status")
-    is_zero = (value == F.lit("0")) | (value.try_cast("double") == F.lit(0.0))
-    return F.when(is_object & F.coalesce(is_zero, F.lit(False)), F.lit(SELF_OPERATED)).otherwise(
+    value = F.try_variant_get(parsed_json(col), "$.product_status", "variant")
+    kind = F.schema_of_variant(value)
+    is_zero = F.when(kind == "STRING", F.try_variant_get(value, "$", "string") == F.lit("0")).when(
+        kind != "BOOLEAN", F.try_variant_get(value, "$", "double") == F.lit(0.0))
+    return F.when(F.coalesce(is_zero, F.lit(False)), F.lit(SELF_OPERATED)).otherwise(
         F.lit(THIRD_PARTY))
 
 

@@ -1,44 +1,29 @@
-"""Approximate aggregates: distinct counts, quantiles and heavy hitters.
+"""Aggregates for large groups: distinct counts, quantiles and heavy hitters.
 
-These trade a bounded error for bounded memory per group: HyperLogLog++
-sketches for distinct counts, Greenwald-Khanna summaries for quantiles and
-Misra-Gries summaries for frequent items. All are mergeable, so Spark builds
-them per partition and merges them after the shuffle.
+Distinct counts come from HyperLogLog sketches and quantiles from
+Greenwald-Khanna summaries, which trade a bounded error for bounded memory per
+group. Both are mergeable, so Spark builds them per partition and merges them
+after the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard error used for distinct counts.
-DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 1000
+# A sketch has 2**16 registers: an error of about 0.4% for large groups, none for small ones.
+SKETCH_BITS = 16
 
 
 def approx_distinct_per(df: DataFrame, keys: Sequence[str], column: str, alias: str,
-                        rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct non-null `column` values per `keys`: a HyperLogLog++ sketch
-    per group, and an exact count for groups the sketch puts below
-    `exact_below`.
-
-    Spark's sketch has no sparse mode, so in a group of a handful of values
-    two of them can share a register and the estimate is one short, a large
-    relative error. Small groups are therefore recounted exactly from their
-    own rows; only they are shuffled for it, at most `exact_below` values
-    each. Large groups keep the sketch's error (`rsd`).
-    """
-    keys = list(keys)
-    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_approx"))
-    small = sketch.where(F.col("_approx") < exact_below).select(*keys)
-    exact = df.join(small, keys, "left_semi").groupBy(*keys).agg(
-        F.count_distinct(column).alias("_exact"))
-    return sketch.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_approx")).alias(alias))
+                        bits: int = SKETCH_BITS) -> DataFrame:
+    """Distinct non-null `column` values per `keys`, from one HyperLogLog
+    sketch of 2**`bits` registers per group. Small groups are kept as lists of
+    hashes within the sketch, so their counts are exact."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(bits)))
+    return df.groupBy(*keys).agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias(alias))
 
 
 def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float],
@@ -52,39 +37,13 @@ def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float],
         F.col("q"), F.col("value").cast("long").alias(f"{column}_q"))
 
 
-def _misra_gries(counters: int, column: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            vc = batch[column].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        # Misra-Gries with `counters` slots: subtract the (counters+1)-th
-        # largest count; what stays positive survives. The estimate never
-        # exceeds the true count and is below it by at most n / (counters+1).
-        cut = counts.iloc[counters] if len(counts) > counters else 0
-        kept = counts.iloc[:counters] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"item": kept.index.astype("int64"),
-                            "estimate": kept.to_numpy().astype("int64")})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01,
-                  counters: int = 2000) -> DataFrame:
-    """Items of `column` (non-null bigint) whose frequency may exceed `share`.
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
+    """Items of `column` (non-null) whose frequency exceeds `share` of all rows.
 
-    Each partition keeps a Misra-Gries summary of `counters` slots; summing
-    the summaries per item after the shuffle underestimates a count by at
-    most n / (counters + 1) and never overestimates it. Every item above
-    `share` * n is reported; with the default 2000 counters nothing below
-    0.9 * share * n is (for share 0.01).
+    Spark combines the counts map-side, so a frequent item costs one row per
+    map task in the shuffle, and the total is summed from the counts.
     """
-    items = df.select(F.col(column)).where(F.col(column).isNotNull())
-    summaries = items.mapInPandas(_misra_gries(counters, column), "item bigint, estimate bigint")
-    merged = summaries.groupBy("item").agg(F.sum("estimate").cast("long").alias("estimate"))
-    total = items.agg(F.count(F.lit(1))).scalar()
-    slack = total / F.lit(counters + 1)
-    return merged.where(F.col("estimate") >= total * F.lit(share) - slack)
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("item")).agg(
+        F.count(F.lit(1)).alias("estimate"))
+    total = counts.agg(F.sum("estimate")).scalar()
+    return counts.where(F.col("estimate") > total * F.lit(share))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from clicklens.plans.inputs import table
 from clicklens.plans.workspace import new_run_folder
-from clicklens.sinks.tables import write_partitioned
-from clicklens.sources.actions import ACTION_COLUMNS, typed_actions
+from clicklens.functions.columns import parse_action_time
+from clicklens.sinks.tables import replace_dates
+from clicklens.sources.actions import ACTION_COLUMNS, partition_date, typed_actions
 from clicklens.sources.ad_lines import malformed_messages, valid_messages
 
 CLICK_INGEST_COLUMNS = ("msg_id", "received_at", "event_time", "date", "province", "city",
@@ -19,18 +20,18 @@ CLICK_INGEST_COLUMNS = ("msg_id", "received_at", "event_time", "date", "province
 
 def ingest_action_log(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
     """Writes the typed action log partitioned by date (one row per action_id
-    whose time parses) and the raw rows with bad times to a quarantine.
-    Re-running replaces only the dates present in the input. Returns the
+    whose time parses) and the raw rows with bad times to a quarantine, by
+    date too. Re-running replaces the dates present in the input, in both. Returns the
     table and quarantine folders."""
     raw = table(spark, root, "visit_actions")
     typed = typed_actions(raw)
+    dates = typed.select("date")
     good = typed.where(F.col("action_time").isNotNull()).dropDuplicates(["action_id"])
     actions_dir = os.path.join(out, "actions")
     quarantine_dir = os.path.join(out, "quarantine")
-    write_partitioned(good, actions_dir, "date")
-    bad = typed.where(F.col("action_time").isNull()).select("action_id")
-    raw.join(bad, "action_id", "left_semi").dropDuplicates(["action_id"]).write.mode(
-        "overwrite").parquet(quarantine_dir)
+    replace_dates(good, actions_dir, "date", dates)
+    bad = raw.where(parse_action_time("action_time").isNull()).dropDuplicates(["action_id"])
+    replace_dates(bad.withColumn("date", partition_date("date")), quarantine_dir, "date", dates)
     return actions_dir, quarantine_dir
 
 
@@ -42,13 +43,21 @@ def action_log_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_ad_clicks(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
-    """Writes typed clicks (one row per valid message) partitioned by event
-    date, and the malformed messages with their msg_id to a quarantine."""
-    lines = table(spark, root, "ad_click_lines")
+    """Writes typed clicks (one row per valid message) and, to a quarantine,
+    the malformed messages with their msg_id.
+
+    Both are partitioned by the day of arrival: clicks arrive late, so a later
+    batch has clicks of earlier event dates and must not replace those.
+    Re-running replaces the arrival days present in the input."""
+    lines = table(spark, root, "ad_click_lines").withColumn(
+        "arrival_date", F.to_date("received_at"))
     clicks_dir = os.path.join(out, "clicks")
     quarantine_dir = os.path.join(out, "quarantine")
-    write_partitioned(valid_messages(lines).select(*CLICK_INGEST_COLUMNS), clicks_dir, "date")
-    malformed_messages(lines).write.mode("overwrite").parquet(quarantine_dir)
+    arrivals = lines.select("arrival_date")
+    replace_dates(valid_messages(lines).select(*CLICK_INGEST_COLUMNS, "arrival_date"), clicks_dir,
+                  "arrival_date", arrivals)
+    replace_dates(malformed_messages(lines).withColumn("arrival_date", F.to_date("received_at")),
+                  quarantine_dir, "arrival_date", arrivals)
     return clicks_dir, quarantine_dir
 
 

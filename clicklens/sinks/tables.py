@@ -42,11 +42,13 @@ def upsert_add(current: DataFrame, deltas: DataFrame, keys: Sequence[str],
     return both.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
 
 
-def replace_groups(current: DataFrame, rows: DataFrame, group_keys: Sequence[str]) -> DataFrame:
-    """Every group of `group_keys` present in `rows` takes `rows` only; other
-    groups keep their current rows."""
+def replace_groups(current: DataFrame, rows: DataFrame, group_keys: Sequence[str],
+                   groups: DataFrame | None = None) -> DataFrame:
+    """Every group of `group_keys` present in `groups` (by default in `rows`)
+    takes `rows` only, even if it has none left; other groups keep their
+    current rows."""
     group_keys = list(group_keys)
-    touched = rows.select(*group_keys).distinct()
+    touched = (rows if groups is None else groups).select(*group_keys).distinct()
     kept = current.join(touched, group_keys, "left_anti")
     return kept.unionByName(rows)
 
@@ -192,3 +194,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str, replace_parti
     else:
         writer = writer.mode("append")
     writer.parquet(path)
+
+
+def replace_dates(df: DataFrame, path: str, column: str, dates: DataFrame) -> None:
+    """Write `df` partitioned by `column`, replacing every partition named in
+    `dates`, a table with that column, even those for which `df` has no rows
+    left. Other partitions stay."""
+    write_partitioned(df, path, column)
+    for row in dates.select(column).distinct().join(df.select(column).distinct(), column,
+                                                    "left_anti").collect():
+        df.limit(0).drop(column).write.mode("overwrite").parquet(
+            os.path.join(path, f"{column}={row[0]}"))

@@ -2,7 +2,7 @@
 
 A message's `line` is `epoch_ms province city user_id ad_id` separated by
 single spaces. A line is valid when it splits into exactly five non-empty
-fields and the three numbers are integers. A redelivered click repeats the
+fields and the three numbers are integers; an epoch outside the years 1 to 9999 is invalid. A redelivered click repeats the
 same line text under a new message id, so a click is a distinct valid line.
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"\A-?[0-9]+\z"
+# Milliseconds of 0001-01-01 and of the end of 9999-12-31, the dates that tables can hold.
+_FIRST_EPOCH, _LAST_EPOCH = -62_135_596_800_000, 253_402_300_799_999
 
 CLICK_COLUMNS = ("date", "event_time", "province", "city", "user_id", "ad_id")
 
@@ -20,13 +22,18 @@ def _integer(c: Column) -> Column:
     return F.when(c.rlike(_INTEGER), c.try_cast("bigint"))
 
 
+def _epoch(c: Column) -> Column:
+    number = _integer(c)
+    return F.when(number.between(_FIRST_EPOCH, _LAST_EPOCH), number)
+
+
 def line_is_valid(line: Column | str = "line") -> Column:
     """True when a message line is a valid click (see the module docstring)."""
     col = F.col(line) if isinstance(line, str) else line
     parts = F.split(col, " ")
     ok = (col.isNotNull() & (F.size(parts) == 5)
           & (F.length(F.get(parts, 1)) > 0) & (F.length(F.get(parts, 2)) > 0)
-          & _integer(F.get(parts, 0)).isNotNull() & _integer(F.get(parts, 3)).isNotNull()
+          & _epoch(F.get(parts, 0)).isNotNull() & _integer(F.get(parts, 3)).isNotNull()
           & _integer(F.get(parts, 4)).isNotNull())
     return F.coalesce(ok, F.lit(False))
 
@@ -40,7 +47,7 @@ def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
     computed from that array, so each row is tokenised a single time.
     """
     parts = df.withColumn("_parts", F.split(F.col(line), " "))
-    fields = parts.withColumn("_epoch", _integer(F.get("_parts", 0))).withColumn(
+    fields = parts.withColumn("_epoch", _epoch(F.get("_parts", 0))).withColumn(
         "_province", F.get("_parts", 1)).withColumn("_city", F.get("_parts", 2)).withColumn(
         "_user", _integer(F.get("_parts", 3))).withColumn("_ad", _integer(F.get("_parts", 4)))
     valid = F.coalesce(
