@@ -83,6 +83,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--blocked", required=True, help="parquet of pre-listed users")
     stream.add_argument("--topic", help="read this Kafka topic from the servers in source")
     stream.add_argument("--every", default="5 seconds", help="micro-batch interval")
+    stream.add_argument("--dedupe-horizon", help="forget lines this long after they arrived, e.g. '2 days'")
     stream.add_argument("--once", action="store_true", help="process what is there, then stop")
 
     args = parser.parse_args(argv)
@@ -105,7 +106,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             messages = read_ad_stream(spark, args.source)
         query = job.start(messages, args.checkpoint, available_now=args.once,
-                          processing_time=None if args.once else args.every)
+                          processing_time=None if args.once else args.every,
+                          dedupe_horizon=args.dedupe_horizon)
         query.awaitTermination()
 
 

@@ -36,6 +36,10 @@ SUMMARY_COLUMNS = ("session_id", "user_id", "search_keywords", "click_category_i
                    "start_time", "visit_length", "step_length")
 
 
+# What a summary needs of the actions, besides action_id.
+ACTION_COLUMNS = ("session_id", "user_id", "action_time", "search_keyword", "click_category_id")
+
+
 def session_summary(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per session (per `keys` + session_id):
 
@@ -56,6 +60,29 @@ def session_summary(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+def session_parts(actions: DataFrame, by: str = "date") -> DataFrame:
+    """Summaries of the parts of each session, one per value of `by`, for `merged_sessions`."""
+    keyword = F.when(F.col("search_keyword") != F.lit(""), F.col("search_keyword"))
+    return actions.groupBy(by, "session_id").agg(
+        F.max(F.struct("action_time", "action_id", "user_id")).alias("latest"),
+        F.collect_set(keyword).alias("keywords"), F.collect_set("click_category_id").alias("categories"),
+        F.min("action_time").alias("first_time"), F.count(F.lit(1)).alias("steps"))
+
+
+def merged_sessions(parts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """`session_summary` per `keys` + session_id, put together from `session_parts`."""
+    def together(c: str):
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
+
+    latest = F.max("latest")
+    return parts.groupBy(*keys, "session_id").agg(
+        latest.getField("user_id").alias("user_id"),
+        together("keywords").alias("search_keywords"), together("categories").alias("click_category_ids"),
+        F.min("first_time").alias("start_time"),
+        (latest.getField("action_time").cast("long") - F.min("first_time").cast("long")).alias("visit_length"),
+        F.sum("steps").alias("step_length"))
+
+
 def _in_bucket(c: str, lo: int, hi: int | None):
     cond = F.col(c) >= F.lit(lo)
     return cond if hi is None else cond & (F.col(c) <= F.lit(hi))

@@ -28,9 +28,9 @@ def raw_actions(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "visit_actions")
 
 
-def actions(spark: SparkSession, root: str) -> DataFrame:
-    """One row per action_id with a parseable time (see `clean_actions`)."""
-    return clean_actions(raw_actions(spark, root))
+def actions(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One row per action_id with a parseable time; only `columns`, if given (see `clean_actions`)."""
+    return clean_actions(raw_actions(spark, root), columns or None)
 
 
 def clicks(spark: SparkSession, root: str) -> DataFrame:

@@ -11,20 +11,25 @@ from clicklens.plans.inputs import actions
 DEFAULT_FLOW = (1, 2, 3, 4, 5)
 
 
+def page_actions(spark: SparkSession, root: str, *more: str) -> DataFrame:
+    """Actions with the columns that page flows need."""
+    return actions(spark, root, "session_id", "action_time", "page_id", *more)
+
+
 def page_hops_report(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.page_hops(actions(spark, root))
+    return funnel.page_hops(page_actions(spark, root))
 
 
 def page_hop_counts_report(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.hop_counts(funnel.page_hops(actions(spark, root)))
+    return funnel.hop_counts(funnel.page_hops(page_actions(spark, root)))
 
 
 def page_views_report(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.page_views(actions(spark, root))
+    return funnel.page_views(actions(spark, root, "page_id"))
 
 
 def page_conversion_report(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.flow_conversion(spark, actions(spark, root), DEFAULT_FLOW)
+    return funnel.flow_conversion(page_actions(spark, root), DEFAULT_FLOW)
 
 
 def conversion_report_text(spark: SparkSession, root: str) -> DataFrame:
@@ -32,4 +37,4 @@ def conversion_report_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_page_conversion_report(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.daily_flow_conversion(spark, actions(spark, root), DEFAULT_FLOW)
+    return funnel.daily_flow_conversion(page_actions(spark, root, "date"), DEFAULT_FLOW)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import approx, sessions
-from clicklens.plans.inputs import actions, table
+from clicklens.plans.inputs import actions, raw_actions, table
+from clicklens.sources.actions import clean_actions
 
 # Size of the time-proportional session sample and the seed of its draw.
 SAMPLE_SIZE = 100
@@ -14,7 +15,7 @@ SAMPLE_SEED = 0
 
 
 def all_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.session_summary(actions(spark, root))
+    return sessions.session_summary(actions(spark, root, *sessions.ACTION_COLUMNS))
 
 
 def session_summary_report(spark: SparkSession, root: str) -> DataFrame:
@@ -68,10 +69,10 @@ def sampled_session_details_report(spark: SparkSession, root: str) -> DataFrame:
     """Every action of the sampled sessions, each once.
 
     The sample has at most SAMPLE_SIZE rows, so it is broadcast to the semi
-    join and the actions are not shuffled for it.
+    join, and copies are removed among the actions of these sessions only.
     """
     drawn = F.broadcast(sampled_sessions(spark, root).select("session_id"))
-    rows = actions(spark, root).join(drawn, "session_id", "left_semi")
+    rows = clean_actions(raw_actions(spark, root).join(drawn, "session_id", "left_semi"))
     return rows.select("action_id", "user_id", "session_id", "page_id", "action_time",
                        "search_keyword", "click_category_id", "click_product_id",
                        "order_category_ids", "order_product_ids", "pay_category_ids",
@@ -94,13 +95,14 @@ def visit_length_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_active_users_report(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users per date column value."""
-    return approx.approx_distinct_per(actions(spark, root), ["date"], "user_id",
+    return approx.approx_distinct_per(actions(spark, root, "date", "user_id"), ["date"], "user_id",
                                       "active_users")
 
 
 def keyword_search_counts_report(spark: SparkSession, root: str) -> DataFrame:
     """Searches and distinct searching sessions per keyword, exactly as stored."""
-    searched = actions(spark, root).where(F.col("search_keyword") != F.lit(""))
+    searched = actions(spark, root, "session_id", "search_keyword").where(
+        F.col("search_keyword") != F.lit(""))
     return searched.groupBy("search_keyword").agg(
         F.count(F.lit(1)).alias("search_count"),
         F.count_distinct("session_id").alias("session_count"))

@@ -7,17 +7,17 @@ The merge rules are DataFrame functions (no I/O):
 * `replace_groups`  - every group present in the new rows is replaced whole
 * `insert_new_keys` - keys added once, never removed
 
-`BatchStore` keeps a set of tables as immutable versions under one folder.
-A batch writes every table it changes into a folder named by its batch id
-and then appends the id to a commit log; readers only see the tables of the
-last committed batch. A batch id that is already committed is skipped, so a
-replayed batch changes nothing, and a batch that failed before its commit is
-simply written again. No plan ever overwrites the folder it reads from.
+`BatchStore` keeps a set of tables as immutable files under one folder. A
+batch that is already committed can be skipped, so a replayed batch changes
+nothing, and a batch that failed before its commit is simply written again. No
+plan ever overwrites the folder it reads from.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -60,128 +60,137 @@ def insert_new_keys(current: DataFrame, new_rows: DataFrame, keys: Sequence[str]
 
 
 class BatchStore:
-    """Tables stored as versions under `root`, committed per batch id.
-
-    Layout: `<root>/<table>/batch=<id>/` holds what batch `id` wrote of the
-    table and `<root>/_commits/` the commit log of (batch_id, table, part).
-    A table written whole has part "". A table written by partition (e.g. by
-    date) keeps one version per partition: a batch rewrites only the
-    partitions it touches, under `batch=<id>/part=<value>/`, and the current
-    table is the latest committed version of every partition. So a stream
-    that touches a few dates per batch costs the size of those dates, not of
-    the whole table.
+    """Tables under `root` that change together, batch by batch.
+
+    A batch writes files of its own: a whole new version of a table (`stage`),
+    new versions of some of its parts (`stage_parts`) or only rows to add
+    (`stage_rows`). `commit` then writes one small manifest that names the
+    current files of every table. Readers take the newest manifest, so they see
+    all of a batch or nothing, and a restart reads one file however long the
+    history is. Batch ids grow; an id up to the last committed one is done.
+
+    Tables that grow by added rows gain files with every batch; `compact`
+    replaces them by one version.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._log_rows: list[tuple[int, str, str]] | None = None
-        self._staged: dict[tuple[int, str], list[str]] = {}
-
-    def _log(self) -> str:
-        return os.path.join(self.root, "_commits")
-
-    def _entries(self) -> list[tuple[int, str, str]]:
-        """(batch_id, table, part) of every commit. The log is small metadata;
-        it is read from storage once per store object and then kept up to date
-        by `commit`, so a restarted job sees every earlier commit."""
-        if self._log_rows is None:
-            self._log_rows = []
-            fs, path = self._filesystem(self._log())
-            if fs.exists(path):
-                rows = self.spark.read.parquet(self._log()).collect()
-                self._log_rows = [(int(r.batch_id), r.table, r.part) for r in rows]
-        return self._log_rows
-
-    def _filesystem(self, location: str):
-        """(Hadoop FileSystem, Path) of `location`, for metadata calls."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(conf), path
-
-    def committed_batches(self) -> set[int]:
-        return {b for b, _, _ in self._entries()}
-
-    def is_committed(self, batch_id: int) -> bool:
-        return int(batch_id) in self.committed_batches()
+        self._staged: dict[tuple[int, str], dict] = {}
+        self._manifest = self._newest_manifest()
+
+    def _filesystem(self, *names: str):
+        """(Hadoop FileSystem, Path) of a place under the root, for metadata calls."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, *names))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _newest_manifest(self) -> dict:
+        fs, folder = self._filesystem("_manifests")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        names = [n for n in names if n.endswith(".json")]
+        if not names:
+            return {"number": 0, "last_batch": None, "tables": {}}
+        fs, path = self._filesystem("_manifests", max(names))
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, manifest: dict) -> None:
+        """Write the next manifest; fails if another writer was faster."""
+        number = manifest["number"] = self._manifest["number"] + 1
+        fs, draft = self._filesystem("_manifests", f"_{uuid.uuid4().hex}")
+        _, final = self._filesystem("_manifests", f"{number:012d}.json")
+        stream = fs.create(draft)
+        stream.write(json.dumps(manifest).encode())
+        stream.close()
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another writer committed to {self.root}")
+        self._manifest = manifest
 
     def last_batch(self) -> int | None:
-        ids = self.committed_batches()
-        return max(ids) if ids else None
+        return self._manifest["last_batch"]
+
+    def is_committed(self, batch_id: int) -> bool:
+        last = self.last_batch()
+        return last is not None and int(batch_id) <= last
 
     def next_batch(self) -> int:
         last = self.last_batch()
         return 0 if last is None else last + 1
 
-    def _versions(self, table: str) -> dict[str, int]:
-        """part -> latest committed batch id that wrote it."""
-        latest: dict[str, int] = {}
-        for b, t, part in self._entries():
-            if t == table and b >= latest.get(part, -1):
-                latest[part] = b
-        return latest
+    def file_sets(self, table: str) -> int:
+        """Folders that the current state of `table` is read from."""
+        return sum(map(len, self._manifest["tables"].get(table, {}).get("parts", {}).values()))
+
+    def _read(self, entry: dict | None, schema, parts: Sequence[str] | None) -> DataFrame:
+        held = {} if entry is None else entry["parts"]
+        paths = [os.path.join(self.root, p) for part, found in sorted(held.items())
+                 if parts is None or part in parts for p in found]
+        if schema is None:
+            if entry is None:
+                raise KeyError("a table that was never written has no schema")
+            schema = StructType.fromJson(entry["schema"])
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read(self, table: str, schema: StructType | str | None = None,
+             parts: Sequence[str] | None = None) -> DataFrame:
+        """The committed rows of `table` (only of `parts`, if given). Before its
+        first commit it is empty and needs a `schema`."""
+        return self._read(self._manifest["tables"].get(table), schema, parts)
 
-    def path(self, table: str, batch_id: int, part: str = "") -> str:
-        base = os.path.join(self.root, table, f"batch={int(batch_id)}")
-        return base if part == "" else os.path.join(base, f"part={part}")
+    def staged(self, table: str, batch_id: int) -> DataFrame:
+        """What this batch staged of `table`, read back from its files."""
+        return self._read(self._staged[(int(batch_id), table)], None, None)
 
-    def _read_paths(self, paths: list[str], schema: StructType | str) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _write(self, table: str, df: DataFrame, folder: str) -> str:
+        path = os.path.join(table, folder)
+        df.write.mode("overwrite").parquet(os.path.join(self.root, path))
+        return path
 
-    def read(self, table: str, schema: StructType | str,
-             parts: Sequence[str] | None = None) -> DataFrame:
-        """The committed state of `table` (only `parts`, if given); empty with
-        `schema` before its first commit."""
-        versions = self._versions(table)
-        wanted = versions if parts is None else {p: versions[p] for p in parts if p in versions}
-        return self._read_paths([self.path(table, b, p) for p, b in sorted(wanted.items())],
-                                schema)
-
-    def read_all(self, table: str, schema: StructType | str) -> DataFrame:
-        """Union of every committed version of an append-only table (e.g. a quarantine)."""
-        paths = sorted({self.path(table, b, p) for b, t, p in self._entries() if t == table})
-        return self._read_paths(paths, schema)
+    def _stage(self, table: str, df: DataFrame, batch_id: int, kind: str, parts: dict) -> None:
+        self._staged[(int(batch_id), table)] = {"kind": kind, "parts": parts, "schema": df.schema.jsonValue()}
 
     def stage(self, table: str, df: DataFrame, batch_id: int) -> None:
-        """Write `df` as the whole-table version of `table` for `batch_id`
-        (not visible until commit)."""
-        df.write.mode("overwrite").parquet(self.path(table, batch_id))
-        self._staged[(int(batch_id), table)] = [""]
-
-    def stage_parts(self, table: str, df: DataFrame, batch_id: int, column: str) -> None:
-        """Write `df` as new versions of the partitions of `table` it holds
-        (by the values of `column`) for `batch_id`; other partitions keep their
-        versions. The column stays inside the files; the folders only name
-        the partition."""
-        base = self.path(table, batch_id)
-        keyed = df.withColumn("part", F.col(column).cast("string"))
-        keyed.write.mode("overwrite").partitionBy("part").parquet(base)
-        self._staged[(int(batch_id), table)] = self._written_parts(base)
-
-    def _written_parts(self, base: str) -> list[str]:
-        """Partition values written under `base`, from a listing of its
-        `part=` folders (file-system metadata, no Spark job)."""
+        """Write `df` as the new state of `table` (not visible until commit)."""
+        self._stage(table, df, batch_id, "whole", {"": [self._write(table, df, f"batch={int(batch_id)}")]})
+
+    def stage_rows(self, table: str, df: DataFrame, batch_id: int) -> None:
+        """Write `df` as rows to add to `table`."""
+        self._stage(table, df, batch_id, "rows", {"": [self._write(table, df, f"batch={int(batch_id)}")]})
+
+    def stage_parts(self, table: str, df: DataFrame, batch_id: int, column: str,
+                    replaced: Sequence[str] = ()) -> None:
+        """Write `df` as new versions of the parts of `table` it holds, by the
+        values of `column`, and empty those of `replaced` that it has no rows
+        of; other parts keep theirs. The column stays inside the files; the
+        folders only name the part."""
+        keyed = df.withColumn("part", F.col(column).cast("string")).repartition("part")
+        base = os.path.join(table, f"batch={int(batch_id)}")
+        keyed.write.mode("overwrite").partitionBy("part").parquet(os.path.join(self.root, base))
         fs, path = self._filesystem(base)
-        if not fs.exists(path):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-        return sorted(unquote(n[len("part="):]) for n in names if n.startswith("part="))
-
-    def staged(self, table: str, batch_id: int, schema: StructType | str) -> DataFrame:
-        """What this batch staged of `table`, read back from its files."""
-        parts = self._staged.get((int(batch_id), table), [])
-        return self._read_paths([self.path(table, batch_id, p) for p in parts], schema)
+        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+        self._stage(table, df, batch_id, "parts", {part: [] for part in replaced} | {
+            unquote(n[len("part="):]): [os.path.join(base, n)] for n in names if n.startswith("part=")})
 
     def commit(self, batch_id: int, tables: Sequence[str]) -> None:
-        """Make the staged versions of `tables` for `batch_id` visible together."""
-        rows = [(int(batch_id), t, p) for t in tables
-                for p in self._staged.get((int(batch_id), t), [""])]
-        log = self.spark.createDataFrame(rows, "batch_id bigint, table string, part string")
-        log.coalesce(1).write.mode("append").parquet(self._log())
-        self._entries().extend(rows)
+        """Make what the batch staged of `tables` visible together."""
+        current = dict(self._manifest["tables"])
+        for table in tables:
+            new = self._staged.pop((int(batch_id), table))
+            parts = dict(current.get(table, {}).get("parts", {})) if new["kind"] != "whole" else {}
+            for part, paths in new["parts"].items():
+                parts[part] = parts.get(part, []) + paths if new["kind"] == "rows" else paths
+            current[table] = {"parts": parts, "schema": new["schema"]}
+        last = max(int(batch_id), -1 if self.last_batch() is None else self.last_batch())
+        self._publish({"last_batch": last, "tables": current})
+
+    def compact(self, table: str, df: DataFrame) -> None:
+        """Replace the files of `table` by one version holding `df`, its rows put together."""
+        path = self._write(table, df, f"compacted={self._manifest['number']}")
+        entry = {"parts": {"": [path]}, "schema": df.schema.jsonValue()}
+        self._publish({"last_batch": self.last_batch(), "tables": {**self._manifest["tables"], table: entry}})
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str, replace_partitions: bool = True

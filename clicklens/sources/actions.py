@@ -9,6 +9,7 @@ keeps one row per action_id whose time parses, and types the date and time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +44,13 @@ def with_parsed_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("ts", parse_action_time("action_time"))
 
 
-def clean_actions(raw: DataFrame) -> DataFrame:
+def clean_actions(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per action_id whose action_time parses, with typed date and time.
 
+    Rows of one action_id are copies. With `columns`, those a caller needs
+    besides action_id, whole rows are compared, which Spark does by hashing;
+    without it, one row per action_id is picked, which takes a sort.
+
     The id lists stay as the comma-separated strings they were logged as;
     `parse_id_list` turns them into arrays where a job needs the elements.
     The time filter runs before the de-duplication so that rows which are
@@ -53,6 +58,9 @@ def clean_actions(raw: DataFrame) -> DataFrame:
     unique key, so it spreads evenly even when one user or session is hot.
     """
     parsed = with_parsed_time(raw).where(F.col("ts").isNotNull())
+    if columns is not None:
+        typed = {"date": _date_of(raw).alias("date"), "action_time": F.col("ts").alias("action_time")}
+        return parsed.select("action_id", *[typed.get(c, F.col(c)) for c in columns]).distinct()
     deduped = parsed.dropDuplicates(["action_id"])
     return deduped.select(
         "action_id",

@@ -59,6 +59,7 @@ SCHEMAS = {
     "task_requests": TASK_REQUESTS,
     "blocked_users": BLOCKED_USERS,
     "ad_click_lines": AD_CLICK_LINES,
+    "app_ad_click_lines": AD_CLICK_LINES,
 }
 
 

@@ -5,21 +5,24 @@ de-duplicated by line text in Spark's state store, and handed to one
 `foreachBatch` function that per micro-batch
 
 1. sets malformed messages aside in a quarantine,
-2. adds the batch's per-user daily counts into `ad_user_click_count`,
-3. extends `ad_blacklist` with the pre-listed users (re-read every batch)
-   and every user who now reaches the threshold on one ad and day,
-4. removes the clicks of listed users and adds the rest into `ad_stat`
-   (date, province, city, ad), replaces the top ads of every touched
-   (date, province) in `ad_province_top3`, and adds per-minute counts into
-   `ad_click_trend`,
+2. adds the batch's per-user daily counts to `ad_user_click_count`,
+3. lists in `ad_blacklist` the pre-listed users (re-read every batch) and every
+   user who now reaches the threshold on one ad and day,
+4. adds the clicks of unlisted users to `ad_stat` (date, province, city, ad)
+   and `ad_click_trend` (minute, ad),
 5. commits all of it under the batch id (see `clicklens.sinks.tables.BatchStore`).
 
-A user is dropped from the batch in which they reach the threshold and from
-every later one; clicks of earlier batches stay counted. With the whole
-input in one batch the tables equal the batch reports of
+A batch writes only its own counts, so its cost follows its size and not that
+of the days it touches; tables are summed when they are read, and `compact`
+puts the files of many batches together. The top ads of a province follow from
+`ad_stat` when they are read.
+
+A listed user is dropped from the batch that lists them, or with
+`ban_from_next_batch` from the one after it; clicks counted before stay. With
+the whole input in one batch the tables equal the batch reports of
 `clicklens.operators.ads`. The streaming checkpoint holds the source offsets
-and the de-duplication state; the commit log makes a replayed batch a no-op,
-so a restart neither loses nor double counts.
+and the de-duplication state; committed batches are skipped when replayed, so a
+restart neither loses nor double counts.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.operators import ads
-from clicklens.sinks.tables import BatchStore, insert_new_keys, replace_groups, upsert_add
+from clicklens.sinks.tables import BatchStore
 from clicklens.sources.ad_lines import CLICK_COLUMNS, line_is_valid, with_parsed_line
 from clicklens.sources.tables import AD_CLICK_LINES
 
@@ -46,7 +49,6 @@ SCHEMAS = {
     USER_COUNTS: "date date, user_id bigint, ad_id bigint, click_count bigint",
     BLACKLIST: "user_id bigint",
     STATS: "date date, province string, city string, ad_id bigint, click_count bigint",
-    PROVINCE_TOP: "date date, province string, rank int, ad_id bigint, click_count bigint",
     TREND: "date date, hour int, minute int, ad_id bigint, click_count bigint",
     QUARANTINE: "msg_id bigint, topic_partition int, topic_offset bigint, "
                 "received_at timestamp, line string",
@@ -102,67 +104,64 @@ class AdClickStreamJob:
 
     def __init__(self, spark: SparkSession, store_root: str,
                  blocked_users: Callable[[], DataFrame],
-                 threshold: int = ads.BLACKLIST_THRESHOLD, top_k: int = 3):
+                 threshold: int = ads.BLACKLIST_THRESHOLD, top_k: int = 3,
+                 ban_from_next_batch: bool = False, compact_after: int = 500):
         self.spark = spark
         self.store = BatchStore(spark, store_root)
         self.blocked_users = blocked_users
         self.threshold = threshold
         self.top_k = top_k
+        self.ban_from_next_batch = ban_from_next_batch
+        self.compact_after = compact_after
 
     def table(self, name: str) -> DataFrame:
         """The committed state of result table `name`."""
-        if name == QUARANTINE:
-            return self.store.read_all(QUARANTINE, SCHEMAS[QUARANTINE])
-        return self.store.read(name, SCHEMAS[name])
+        if name == PROVINCE_TOP:
+            return ads.province_top(ads.province_clicks(self.table(STATS)), self.top_k)
+        rows = self.store.read(name, SCHEMAS[name])
+        if name not in KEYS:
+            return rows
+        return rows.groupBy(*KEYS[name]).agg(F.sum("click_count").alias("click_count"))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: update every table for one micro-batch."""
         if self.store.is_committed(batch_id):
             return
-        parsed = with_parsed_line(batch)
-        self.store.stage(QUARANTINE, parsed.where(~F.col("valid")).select(
-            "msg_id", "topic_partition", "topic_offset", "received_at", "line"), batch_id)
-        clicks = parsed.where(F.col("valid")).dropDuplicates(["line"]).select(*CLICK_COLUMNS)
-        clicks = clicks.persist()
+        # The state store must be asked once only, however many tables follow.
+        parsed = with_parsed_line(batch).persist()
         try:
-            self._update(clicks, batch_id)
+            self.store.stage_rows(QUARANTINE, parsed.where(~F.col("valid")).select(
+                "msg_id", "topic_partition", "topic_offset", "received_at", "line"), batch_id)
+            self._update(parsed.where(F.col("valid")).dropDuplicates(["line"]).select(*CLICK_COLUMNS),
+                         batch_id)
         finally:
-            clicks.unpersist()
-        self.store.commit(batch_id, [QUARANTINE, USER_COUNTS, BLACKLIST, STATS, PROVINCE_TOP,
-                                     TREND])
+            parsed.unpersist()
+        self.store.commit(batch_id, [QUARANTINE, USER_COUNTS, BLACKLIST, STATS, TREND])
+        if self.store.file_sets(STATS) > self.compact_after:
+            self.compact()
 
     def _update(self, clicks: DataFrame, batch_id: int) -> None:
-        # Event dates of this batch: a handful, late clicks included. Only
-        # these partitions of the dated tables are read and rewritten.
-        dates = [str(r.date) for r in clicks.select("date").distinct().collect()]
-
-        counts = upsert_add(self.store.read(USER_COUNTS, SCHEMAS[USER_COUNTS], dates),
-                            ads.user_daily_clicks(clicks), KEYS[USER_COUNTS])
-        self.store.stage_parts(USER_COUNTS, counts, batch_id, "date")
-        counts = self.store.staged(USER_COUNTS, batch_id, SCHEMAS[USER_COUNTS])
-
-        listed = self.blocked_users().select("user_id").where(F.col("user_id").isNotNull())
-        offenders = ads.offenders(counts, self.threshold)
-        blacklist = insert_new_keys(self.table(BLACKLIST).unionByName(listed), offenders,
-                                    ["user_id"])
-        self.store.stage(BLACKLIST, blacklist, batch_id)
-        blacklist = self.store.staged(BLACKLIST, batch_id, SCHEMAS[BLACKLIST])
-
-        stat_delta = ads.running_stats(clicks, blacklist)
-        stats = upsert_add(self.store.read(STATS, SCHEMAS[STATS], dates), stat_delta,
-                           KEYS[STATS])
-        self.store.stage_parts(STATS, stats, batch_id, "date")
-        stats = self.store.staged(STATS, batch_id, SCHEMAS[STATS])
-
-        touched = stat_delta.select("date", "province").distinct()
-        totals = ads.province_clicks(stats.join(touched, ["date", "province"], "left_semi"))
-        top = replace_groups(self.store.read(PROVINCE_TOP, SCHEMAS[PROVINCE_TOP], dates),
-                             ads.province_top(totals, self.top_k), ["date", "province"])
-        self.store.stage_parts(PROVINCE_TOP, top, batch_id, "date")
-
-        trend = upsert_add(self.store.read(TREND, SCHEMAS[TREND], dates),
-                           ads.minute_clicks(clicks, blacklist), KEYS[TREND])
-        self.store.stage_parts(TREND, trend, batch_id, "date")
+        self.store.stage_rows(USER_COUNTS, ads.user_daily_clicks(clicks), batch_id)
+        added = self.store.staged(USER_COUNTS, batch_id)
+        # A handful of dates, late clicks included; the filter skips the files of all others.
+        dates = [r[0] for r in added.select(F.col("date").cast("string")).distinct().collect()]
+        counts = self.store.read(USER_COUNTS, SCHEMAS[USER_COUNTS]).where(
+            F.col("date").isin([F.lit(d).cast("date") for d in dates])).unionByName(added)
+        offenders = ads.offenders(counts.groupBy(*KEYS[USER_COUNTS]).agg(
+            F.sum("click_count").alias("click_count")), self.threshold)
+        blocked = self.blocked_users().select("user_id").where(F.col("user_id").isNotNull())
+        known = self.table(BLACKLIST)
+        listed = offenders.unionByName(blocked).distinct().join(known, "user_id", "left_anti")
+        self.store.stage_rows(BLACKLIST, listed, batch_id)
+        new = blocked if self.ban_from_next_batch else self.store.staged(BLACKLIST, batch_id)
+        banned = known.unionByName(new)
+        self.store.stage_rows(STATS, ads.running_stats(clicks, banned), batch_id)
+        self.store.stage_rows(TREND, ads.minute_clicks(clicks, banned), batch_id)
+
+    def compact(self) -> None:
+        """Put the files of all batches together; run it between batches."""
+        for name in SCHEMAS:
+            self.store.compact(name, self.table(name))
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None,

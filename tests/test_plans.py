@@ -26,3 +26,17 @@ def test_reports_use_no_python_udfs(spark, sf001):
                page_reports.page_conversion_report(spark, sf001)):
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def scans_run(df) -> int:
+    """Scans that a run of `df` made; a reused shuffle does not scan again."""
+    df = df.select("*")
+    plan = df._jdf.queryExecution().executedPlan()
+    df._jdf.collectToPython()
+    return plan.toString().split("== Initial Plan ==")[0].count("FileScan")
+
+
+def test_reports_scan_the_log_once(spark, sf001):
+    for report in (category_reports.top_sessions_report, page_reports.page_conversion_report,
+                   page_reports.page_hops_report):
+        assert scans_run(report(spark, sf001)) == 1, report.__name__

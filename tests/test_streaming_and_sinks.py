@@ -117,3 +117,21 @@ def test_restart_from_checkpoint_neither_loses_nor_double_counts(spark):
     counts = {(r.user_id, r.click_count) for r in job.table(ad_stream.USER_COUNTS).collect()}
     assert counts == {(1, 3), (2, 1), (3, 1)}
     assert {r.user_id for r in job.table(ad_stream.BLACKLIST).collect()} == {1}
+
+
+def test_a_batch_writes_only_its_own_counts(spark):
+    root = tempfile.mkdtemp(prefix="ads-")
+    blocked = spark.createDataFrame([], "user_id long")
+    job = AdClickStreamJob(spark, root, lambda: blocked, threshold=3, ban_from_next_batch=True)
+    job.process_batch(messages(spark, [click(i, 5) for i in range(3)] + [click(9, 6)]), 0)
+    job.process_batch(messages(spark, [click(20, 6), click(21, 5)], first_id=10), 1)
+    added = spark.read.parquet(os.path.join(root, ad_stream.STATS, "batch=1"))
+    # User 5 is banned from the batch after the one that lists them.
+    assert [r.click_count for r in added.collect()] == [1]
+    assert {r.click_count for r in job.table(ad_stream.STATS).collect()} == {5}
+    assert [tuple(r)[1:] for r in job.table(ad_stream.PROVINCE_TOP).collect()] == [("P", 1, 1, 5)]
+    before = {name: as_set(job.table(name)) for name in ad_stream.SCHEMAS}
+    job.compact()
+    again = AdClickStreamJob(spark, root, lambda: blocked)
+    assert again.store.file_sets(ad_stream.STATS) == 1 and again.store.is_committed(1)
+    assert {name: as_set(again.table(name)) for name in ad_stream.SCHEMAS} == before
