@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import uuid
 
 from clicklens.__main__ import main
-from clicklens.plans import ad_reports, database_jobs, ingest_jobs, task_jobs, task_reports
+from clicklens.plans import ingest_jobs, task_jobs, task_reports
+from clicklens.sinks.jdbc import merge_rows, read_rows, replace_rows
 from clicklens.sinks.tables import BatchStore
 from tests.helpers import rows_of
 
 
-def test_export_writes_every_table_with_its_rows(spark, sf001):
-    folder = tempfile.mkdtemp(prefix="db-")
-    url = f"jdbc:derby:{os.path.join(folder, 'results')};create=true"
-    names = database_jobs.export_results(spark, sf001, url, os.path.join(folder, "scratch"),
-                                         database_jobs.DERBY_DRIVER)
-    from clicklens.sinks.jdbc import read_rows
-    stats = read_rows(spark, url, "AD_STAT", database_jobs.DERBY_DRIVER)
-    expected = ad_reports.running_stats_report(spark, sf001)
-    assert "ad_stat" in names
-    assert stats.count() == expected.count()
-    total = stats.agg({"CLICK_COUNT": "sum"}).first()[0]
-    assert total == expected.agg({"click_count": "sum"}).first()[0]
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_database_rows_are_merged_and_replaced_by_key(spark):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    columns = "day date, city string, click_count bigint"
+    rows = lambda *values: spark.createDataFrame([(dt.date(2026, 3, d), c, n) for d, c, n in values], columns)
+    stored = lambda: {(r.day.day, r.city, r.click_count) for r in read_rows(spark, url, "stats", DERBY).collect()}
+    merge_rows(rows((1, "a", 1), (1, "b", 2)), url, "stats", ["day", "city"], DERBY)
+    for _ in range(2):
+        merge_rows(rows((1, "b", 5), (2, "a", 7)), url, "stats", ["day", "city"], DERBY)
+        assert stored() == {(1, "a", 1), (1, "b", 5), (2, "a", 7)}
+    replace_rows(rows((1, "c", 9)), url, "stats", "day", rows((1, "", 0), (2, "", 0)), DERBY)
+    assert stored() == {(1, "c", 9)}
+    split = read_rows(spark, url, "stats", DERBY, split_by="click_count")
+    assert split.count() == 1 and split.rdd.getNumPartitions() <= 8
 
 
 def test_rerunning_a_task_replaces_only_its_rows(spark, sf001):

@@ -145,16 +145,16 @@ def _visits(spark, visits):
 def test_flow_conversion_counts_true_adjacent_pairs(spark):
     acts = _visits(spark, {"a": [1, 2, 3], "b": [1, 2, 2], "c": [4, 1]})
     got = {r.step: (r.hop_count, r.convert_rate)
-           for r in funnel.flow_conversion(spark, acts, [1, 2, 3]).collect()}
+           for r in funnel.flow_conversion(acts, [1, 2, 3]).collect()}
     assert got == {1: (2, 0.67), 2: (1, 0.5)}
 
 
 def test_flow_conversion_zero_denominator(spark):
     acts = _visits(spark, {"a": [2, 3]})
     got = {r.step: (r.hop_count, r.convert_rate)
-           for r in funnel.flow_conversion(spark, acts, [1, 2, 3]).collect()}
+           for r in funnel.flow_conversion(acts, [1, 2, 3]).collect()}
     assert got == {1: (0, 0.0), 2: (1, None)}
-    report = funnel.conversion_report(funnel.flow_conversion(spark, acts, [1, 2, 3])).first()
+    report = funnel.conversion_report(funnel.flow_conversion(acts, [1, 2, 3])).first()
     assert report.report == "1_2=0.0|2_3=null"
 
 
