@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import StringType
 
 from clicklens.llm import words
 from clicklens.llm.frames import pieces
@@ -326,7 +325,7 @@ def _repeated_spans(length: int):
     return spans
 
 
-def _without_spans(length: int):
+def _without_spans(length: int, as_text: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
@@ -334,7 +333,7 @@ def _without_spans(length: int):
                 for text, spans in zip(piece.column("text").cast(pa.large_binary()), piece.column("spans")):
                     text = text.as_py() or b""
                     if not spans.is_valid:
-                        rows.append((len(text), 0, 0, text))
+                        rows.append((len(text), 0, 0, text.decode() if as_text else text))
                         continue
                     spans = spans.values.to_numpy()
                     edge = np.zeros(len(text) + 1, dtype=np.int64)
@@ -342,21 +341,23 @@ def _without_spans(length: int):
                     np.add.at(edge, (spans >> 8) + (spans & 255) + length - 1, -1)
                     gone = np.cumsum(edge[:-1]) > 0
                     runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
-                    rows.append((len(text), int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()))
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                    kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+                    rows.append((len(text), int(gone.sum()), runs, kept.decode("utf-8", "ignore") if as_text else kept))
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("row"), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
                     ["row", "n_bytes", "n_removed", "n_spans", "kept"])
     return cut
 
 
-def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """Each row of `docs` (doc_id, text) as `row`, with what is left of its text.
 
     Texts are taken as UTF-8 bytes. A byte goes if a string of `length` bytes
     (32 to 200) that covers it also occurs in a document with a smaller doc_id,
     as the documents were given. Returns row (all columns of `docs`), n_bytes,
-    n_removed, n_spans (runs removed) and kept (binary, the bytes left).
+    n_removed, n_spans (runs removed) and kept (binary, the bytes left; with
+    `as_text` a string, without what is left of characters that were cut).
 
     A null text is empty. Rows that repeat a doc_id do not take bytes from each
     other. A row without doc_id keeps its text and takes none from others.
@@ -381,14 +382,8 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     joined = rows.join(spans, (F.col("own_id") == F.col("span_id")) & (F.col("own_key") == F.col("text_key")), "left")
     row_type = joined.select("row").schema["row"].dataType.simpleString()
     return joined.select("row", "text", "spans").mapInArrow(
-        _without_spans(length), f"row {row_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-
-
-@F.arrow_udf(StringType())
-def _whole_characters(kept: pa.Array) -> pa.Array:
-    """Bytes as text, without what is left of characters that were cut."""
-    return pa.array([None if text is None else text.decode("utf-8", "ignore") for text in kept.to_pylist()],
-                    pa.string())
+        _without_spans(length, as_text),
+        f"row {row_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept {'string' if as_text else 'binary'}")
 
 
 def texts_without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -397,9 +392,9 @@ def texts_without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> Da
     All rows and columns stay; a column n_chars follows the new text, and null
     texts stay null. See `without_repeated_passages`.
     """
-    shortened = without_repeated_passages(docs, length).withColumn("left", _whole_characters("kept"))
-    row = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), F.col("left")))
+    shortened = without_repeated_passages(docs, length, as_text=True)
+    row = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), F.col("kept")))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(F.col("row.text").isNotNull(), F.length("left"))
+        row = row.withField("n_chars", F.when(F.col("row.text").isNotNull(), F.length("kept"))
                             .cast(docs.schema["n_chars"].dataType))
     return shortened.select(row.alias("row")).select("row.*")

@@ -60,20 +60,20 @@ def _stretch_names(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 def suffix_ranks(text: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
     """Ranks of the suffixes at `wanted` places (all by default), equal for equal suffixes.
 
-    `text` holds positive symbols; each of its parts ends with a 0, where its
-    suffixes end. Parts are not empty.
+    `text` holds positive symbols, fewer than 2**30; each of its parts ends with
+    a 0, where its suffixes end. Parts are not empty.
     """
     size = len(text)
     if wanted is None:
         wanted = np.arange(size)
-    change = np.append(np.diff(text), 1)
-    turn = np.where(change != 0, np.arange(size), size - 1)
+    change = np.append(np.diff(text), text.dtype.type(1))
+    turn = np.where(change != 0, np.arange(size, dtype=np.int32), np.int32(size - 1))
     rises = change[np.minimum.accumulate(turn[::-1])[::-1]] > 0
     sampled = rises.copy()
     sampled[1:] &= ~rises[:-1]
     sampled[0] = text[0] == 0
     places = np.flatnonzero(sampled)
-    symbols = 2 * text.astype(np.int64) + rises
+    symbols = 2 * text + rises
     inner = text[places] > 0
     known = np.zeros(len(places), dtype=np.int64)
     if inner.any():
