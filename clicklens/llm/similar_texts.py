@@ -6,6 +6,10 @@ both: texts that share a group's content meet in one shard.
 Within a shard the group counts of each text are a point of an R-tree. The sum
 of the smaller counts of two points bounds the shingles the texts can share, so
 the tree rules out most pairs; the rest are compared shingle by shingle.
+A shard too large for one task is cut into parts. Each part meets the shard's
+first text, its hub, and only texts that the hub does not reach go on to meet
+the other parts. So the work on a large group of near copies grows with its
+size, not with its square.
 """
 
 from __future__ import annotations
@@ -155,10 +159,11 @@ class CountTree:
         return self.order[nodes]
 
 
-def shard_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def shard_links(ids: list[int], sets: list[np.ndarray], percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
     """Links that connect all texts of a shard which any chain of links connects.
 
-    A pair already connected through others is not compared again.
+    A pair already connected through others is not compared again. The second
+    result numbers the connected group that each text is in.
     """
     sizes = np.array([len(s) for s in sets])
     points = np.stack([np.bincount((s >> np.uint64(40)).astype(np.int64) % COORDINATES, minlength=COORDINATES)
@@ -178,7 +183,7 @@ def shard_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tu
             if 100 * shared >= percent * (len(both) - shared):
                 links.append((ids[i], ids[j]))
                 group[group == group[j]] = group[i]
-    return links
+    return links, group
 
 
 def _shard_rows(percent: int, size: int):
@@ -186,11 +191,20 @@ def _shard_rows(percent: int, size: int):
         shard, ids, sets = None, [], []
 
         def found() -> Iterator[pa.RecordBatch]:
-            if len(ids) > 1 and (links := shard_links(ids, sets, percent)):
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["node", "other"])
+            if len(ids) < 2:
+                return
+            links, group = shard_links(ids, sets, percent)
+            hub = shard[0]
+            if hub in ids:
+                reached = group == group[ids.index(hub)]
+                links += [(doc, None) for doc, near in zip(ids, reached) if not near]
+            if links:
+                node, other = zip(*links)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in ([hub] * len(links), node, other)],
+                                                 ["hub", "node", "other"])
 
         for batch in batches:
-            names = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "tile_a", "tile_b"))))
+            names = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "part", "facing"))))
             docs, at = batch.column("doc_id").to_pylist(), 0
             for piece in pieces(batch, "text"):
                 for own in shingle_sets(piece.column("text"), size):
@@ -204,6 +218,47 @@ def _shard_rows(percent: int, size: int):
     return rows
 
 
+def _tile_links(texts: DataFrame, tiles: DataFrame, percent: int, words_each: int) -> DataFrame:
+    """Links among the texts of each tile; `tiles` has hub, part, facing and doc_id.
+
+    Returns hub, node and other. A text that is not connected with the hub,
+    where the tile holds it, comes with a null `other`.
+    """
+    return (texts.join(small_side(tiles), "doc_id")
+            .repartition("hub", "part", "facing").sortWithinPartitions("hub", "part", "facing")
+            .select("hub", "part", "facing", "doc_id", "text")
+            .mapInArrow(_shard_rows(percent, words_each), "hub bigint, node bigint, other bigint"))
+
+
+def _shard_parts(members: DataFrame) -> DataFrame:
+    """`members` (hub, doc_id, n_shingles) with the number of `parts` of the shard and the text's own `part`."""
+    parts = (members.groupBy("hub").agg(F.sum("n_shingles").alias("total"))
+             .select("hub", F.ceil(F.col("total") / F.lit(SHARD_SHINGLES // 2)).cast("int").alias("parts"))
+             .withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts"))))
+    return members.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+
+
+def _links_of_shards(texts: DataFrame, members: DataFrame, percent: int, words_each: int) -> DataFrame:
+    """Links (node, other) that connect the texts of every shard; `members` has hub, doc_id and n_shingles."""
+    members = _shard_parts(members)
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    tiles = members.select("hub", "doc_id", F.lit(0).alias("facing"), F.explode(
+        F.when(F.col("doc_id") == F.col("hub"), every("parts")).otherwise(F.array("part"))).alias("part"))
+    near_hub = stored(_tile_links(texts, stored(tiles, "shard-tiles"), percent, words_each), "hub-links")
+
+    cut = members.where("parts > 1")
+    apart = stored(near_hub.where("other is null").select("hub", F.col("node").alias("doc_id"))
+                   .join(cut, ["hub", "doc_id"]).select("hub", "doc_id", "n_shingles", F.col("parts").alias("own_parts")),
+                   "texts-apart")
+    apart = _shard_parts(apart).withColumnsRenamed({"parts": "sides", "part": "facing"})
+    sides = apart.select("hub", "sides").distinct()
+    tiles = (apart.select("hub", "doc_id", F.explode(every("own_parts")).alias("part"), "facing")
+             .union(cut.join(sides, "hub").select("hub", "doc_id", "part", F.explode(every("sides")).alias("facing")))
+             .distinct())
+    far_links = _tile_links(texts, stored(tiles, "facing-tiles"), percent, words_each)
+    return near_hub.unionByName(far_links).where("other is not null").select("node", "other")
+
+
 def similar_text_classes(docs: DataFrame, percent: int = 80, words_each: int = 5) -> DataFrame:
     """One row per row of `docs` (doc_id, text) with the class of texts it is linked to.
 
@@ -232,21 +287,7 @@ def similar_text_classes(docs: DataFrame, percent: int = 80, words_each: int = 5
                     .where("hub <> last").select("group_key", "hub"), "shared-groups")
     members = stored(keys.join(small_side(shared), "group_key").select("hub", "doc_id", "n_shingles").distinct(),
                      "shard-members")
-    # A shard too large for one task is cut into parts; every two parts meet in a tile.
-    parts = (members.groupBy("hub").agg(F.sum("n_shingles").alias("total"))
-             .select("hub", F.ceil(F.col("total") / F.lit(SHARD_SHINGLES // 2)).cast("int").alias("parts"))
-             .withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts"))))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    tiles = (members.join(parts, "hub").withColumn("part", part)
-             .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .where("parts = 1 or facing <> part")
-             .select("hub", "doc_id", F.least("part", "facing").alias("tile_a"),
-                     F.greatest("part", "facing").alias("tile_b")))
-    tiles = stored(tiles, "shard-tiles")
-    links = (texts.join(small_side(tiles), "doc_id")
-             .repartition("hub", "tile_a", "tile_b").sortWithinPartitions("hub", "tile_a", "tile_b")
-             .select("hub", "tile_a", "tile_b", "doc_id", "text")
-             .mapInArrow(_shard_rows(percent, words_each), "node bigint, other bigint"))
+    links = _links_of_shards(texts, members, percent, words_each)
     links = links.unionByName(copies.select(F.col("doc_id").alias("node"), F.col("first_id").alias("other")))
     components = stored(connected_components(links), "components")
     return (sets.select("doc_id", "n_shingles")
