@@ -87,10 +87,11 @@ class BytePairCodec:
     def encode_whole(self, text: bytes) -> list[int]:
         """Tokens of a text encoded in one go."""
         text = text.decode("utf-8", "replace")
-        if len(text) > 10_000 and len(text.split(None, 1)[0] if text.strip() else text) > 10_000:
-            # Its word splitter fails on runs this long.
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            # Its word splitter gives up on about a million blanks in a row.
             return self.exact.encode(text, add_special_tokens=False).ids
-        return self.fast.encode(text, allowed_special="all")
 
     def _chunk(self, chunk: bytes) -> np.ndarray:
         tokens = self.remembered.get(chunk)
