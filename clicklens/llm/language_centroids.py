@@ -8,13 +8,13 @@ language of the nearest one.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window, functions as F
 
 from clicklens.llm import words
@@ -22,7 +22,7 @@ from clicklens.llm.frames import pieces, small_side, stored
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _NO_LETTERS = {i for i in range(256) if i < 65 or 90 < i < 97 or 122 < i < 128}
 _FOLDED = np.array([32 if i in _NO_LETTERS else i + 32 if 65 <= i <= 90 else i for i in range(256)], dtype=np.uint32)
 

@@ -54,8 +54,9 @@ def _shingles(text: str | None, size: int) -> frozenset:
     return frozenset(zip(*(words[i:] for i in range(size)))) if len(words) >= size else frozenset([tuple(words)] if words else [])
 
 
-@pytest.mark.parametrize(("percent", "size"), [(90, 3), (80, 5)])
-def test_similar_texts_equal_all_pairs(docs, texts, percent, size):
+@pytest.mark.parametrize(("percent", "size", "shard"), [(90, 3, 4_000_000), (80, 5, 4_000_000), (80, 5, 100), (60, 2, 60)])
+def test_similar_texts_equal_all_pairs(docs, texts, monkeypatch, percent, size, shard):
+    monkeypatch.setattr(similar_texts, "SHARD_SHINGLES", shard)
     sets = {i: _shingles(t, size) for i, t in texts.items()}
     label = {i: i for i in texts}
     for a in texts:
@@ -144,6 +145,12 @@ def test_chunked_encoding_of_odd_texts():
             tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["a b\n" + "\n" * 1_500_000, "word" + " " * 1_500_000 + "word", "x" * 300_000 + " y"])
+def test_encoding_of_very_long_runs(text):
+    tokenizer, codec = Tokenizer.from_str(tokenizer_file()), byte_pairs.codec(tokenizer_file())
+    assert codec.encode_all(byte_pairs.pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_measures_and_policies(spark):
     assert quality_rules.text_measures("a b c a b c\n\na b c a b c\n#$ é") == (14, 15, 2, 1, 12)
     assert quality_rules.text_measures(None) == (0, 0, 0, 0, 0)
@@ -220,10 +227,10 @@ def test_languages_of_held_out_texts(spark):
     rows = [(i, " ".join(rng.choices(made_up[lang], k=30)), lang) for i in range(80) for lang in [("aa", "bb")[i % 2]]]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     model = language_centroids.fit_languages(table.where("doc_id < 50"))
-    odd = spark.createDataFrame([(100, None), (101, "12 .. ?"), (102, "")], "doc_id bigint, text string")
+    odd = spark.createDataFrame([(100, None), (101, "12 .. ?"), (102, ""), (103, "5² ½")], "doc_id bigint, text string")
     found = {r.doc_id: r.lang_pred for r in language_centroids.predicted_languages(
         table.where("doc_id >= 50").select("doc_id", "text").unionByName(odd), model).collect()}
-    assert found == {i: lang for i, _, lang in rows if i >= 50} | {100: "und", 101: "und", 102: "und"}
+    assert found == {i: lang for i, _, lang in rows if i >= 50} | dict.fromkeys(range(100, 104), "und")
 
 
 def test_chat_format_round_trip_and_loss(spark):
