@@ -33,38 +33,37 @@ def action_quality_report(raw: DataFrame, users: DataFrame, cities: DataFrame) -
     """(check, bad_rows) for every defect of the raw action log.
 
     Repeats are counted once under repeated_row; every other check looks at
-    one row per action_id. The two dimension lookups are left joins that only
-    mark a row, so the whole report is one pass and one final aggregate.
+    one row per action_id. Defects are counted per user and city before these
+    are looked up, so a very active user is a few rows in the joins.
     """
-    totals = raw.agg(F.count(F.lit(1)).alias("rows"),
-                     F.count_distinct("action_id").alias("ids"))
-    repeated = totals.select((F.col("rows") - F.col("ids")).alias("repeated_row"))
-
-    once = raw.dropDuplicates(["action_id"])
     ts = parse_action_time("action_time")
-    user_ids = users.select("user_id", F.lit(True).alias("_known_user")).dropDuplicates(
-        ["user_id"])
-    city_ids = cities.select("city_id", F.lit(True).alias("_known_city")).dropDuplicates(
-        ["city_id"])
-    marked = once.join(user_ids, "user_id", "left").join(city_ids, "city_id", "left")
     bad_list = F.lit(False)
     for c in ID_LIST_COLUMNS:
         bad_list = bad_list | _bad_list(c)
-    counts = marked.agg(
-        F.count_if(ts.isNull()).alias("bad_time"),
-        F.count_if(ts.isNotNull() & (F.to_date(ts) != partition_date("date"))).alias(
-            "late_partition"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user"),
-        F.count_if(F.col("user_id").isNotNull() & F.col("_known_user").isNull()).alias(
-            "unknown_user"),
-        F.count_if(F.col("city_id").isNotNull() & F.col("_known_city").isNull()).alias(
-            "unknown_city"),
-        F.count_if(bad_list).alias("bad_list_element"),
-        F.count_if(F.col("search_keyword") == F.lit("")).alias("empty_keyword"),
-    )
-    first = _report(repeated, ["repeated_row"])
-    rest = _report(counts, list(ACTION_CHECKS[1:]))
-    return first.unionByName(rest)
+    defects = {
+        "bad_time": ts.isNull(),
+        "late_partition": ts.isNotNull() & (F.to_date(ts) != partition_date("date")),
+        "null_user": F.col("user_id").isNull(),
+        "bad_list_element": bad_list,
+        "empty_keyword": F.col("search_keyword") == F.lit(""),
+    }
+    once = (raw.select("action_id", "user_id", "city_id", *(found.alias(c) for c, found in defects.items()))
+            .groupBy("action_id")
+            .agg(F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("user_id", "city_id", *defects))))
+    counts = once.groupBy("user_id", "city_id").agg(
+        F.count(F.lit(1)).alias("actions"), F.sum(F.col("copies") - 1).alias("repeated_row"),
+        *(F.count_if(c).alias(c) for c in defects))
+    user_ids = users.select("user_id", F.lit(True).alias("_known_user")).distinct()
+    city_ids = cities.select("city_id", F.lit(True).alias("_known_city")).distinct()
+
+    def unknown(key: str, known: str):
+        return F.sum(F.when(F.col(key).isNotNull() & F.col(known).isNull(), F.col("actions")).otherwise(0))
+
+    totals = counts.join(user_ids, "user_id", "left").join(city_ids, "city_id", "left").agg(
+        *(F.sum(c).alias(c) for c in ("repeated_row", *defects)),
+        unknown("user_id", "_known_user").alias("unknown_user"),
+        unknown("city_id", "_known_city").alias("unknown_city"))
+    return _report(totals.na.fill(0), list(ACTION_CHECKS))
 
 
 AD_LINE_CHECKS = ("malformed", "redelivered", "late_hour")
