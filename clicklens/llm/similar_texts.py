@@ -232,10 +232,11 @@ def _tile_links(texts: DataFrame, tiles: DataFrame, percent: int, words_each: in
 
 def _shard_parts(members: DataFrame) -> DataFrame:
     """`members` (hub, doc_id, n_shingles) with the number of `parts` of the shard and the text's own `part`."""
-    parts = (members.groupBy("hub").agg(F.sum("n_shingles").alias("total"))
-             .select("hub", F.ceil(F.col("total") / F.lit(SHARD_SHINGLES // 2)).cast("int").alias("parts"))
-             .withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts"))))
-    return members.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    large = stored(members.groupBy("hub").agg(F.sum("n_shingles").alias("total"))
+                   .select("hub", F.ceil(F.col("total") / F.lit(SHARD_SHINGLES // 2)).cast("int").alias("parts"))
+                   .where("parts > 2"), "large-shards")
+    return (members.join(small_side(large), "hub", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+            .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")))
 
 
 def _links_of_shards(texts: DataFrame, members: DataFrame, percent: int, words_each: int) -> DataFrame:
