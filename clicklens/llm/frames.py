@@ -35,12 +35,12 @@ def small_side(side: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(side) if side.limit(rows + 1).count() <= rows else side
 
 
-def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of whole rows holding about PIECE_BYTES of text each."""
+def pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of whole rows holding about `size` bytes of text each."""
     if not batch.num_rows:
         return
     lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-    number = np.cumsum(lengths.astype(np.int64)) // PIECE_BYTES
+    number = np.cumsum(lengths.astype(np.int64)) // size
     cuts = np.append(np.flatnonzero(np.diff(number, prepend=-1)), batch.num_rows)
     for start, end in zip(cuts[:-1], cuts[1:]):
         yield batch.slice(int(start), int(end - start))

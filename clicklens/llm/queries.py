@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clicklens.llm import (byte_pairs, language_centroids, quality_rules, repeated_passages as passages,
-                           similar_texts, source_mixing, url_reputation, vector_neighbors, web_archive)
+                           similar_texts, source_divergence, source_mixing, url_reputation, vector_neighbors, web_archive)
 
 #: What editors decided about parts of the web; other pages are judged by their host's reputation.
 URL_RULES = [
@@ -88,3 +88,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return passages.without_repeated_passages(documents).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each source apart."""
+    return source_divergence.source_divergences(_table(spark, folder, "documents"))
