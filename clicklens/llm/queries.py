@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clicklens.llm import (byte_pairs, language_centroids, quality_rules, repeated_passages as passages,
-                           similar_texts, source_divergence, source_mixing, url_reputation, vector_neighbors, web_archive)
+                           similar_texts, source_divergence, source_mixing, token_alignment, url_reputation,
+                           vector_neighbors, web_archive)
 
 #: What editors decided about parts of the web; other pages are judged by their host's reputation.
 URL_RULES = [
@@ -29,6 +30,12 @@ def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
+def piece_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """The content of a sentencepiece model in `folder`, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -93,3 +100,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
     """How far apart the sources of each language are, and the terms that set each source apart."""
     return source_divergence.source_divergences(_table(spark, folder, "documents"))
+
+
+def aligned_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers face each other in every document."""
+    return token_alignment.aligned_tokens(_table(spark, folder, "documents"), tokenizer_file(), piece_model())
