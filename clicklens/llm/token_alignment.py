@@ -14,9 +14,10 @@ with the counts.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -48,24 +49,12 @@ def facing_steps(ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
     Element i tells which side moves on after the i-th pair of overlapping
     tokens; both do where their tokens end together.
     """
-    a, b = ends.tolist(), other_ends.tolist()
+    # The marks behind the last ends never agree.
+    a, b = [*ends.tolist(), -1], [*other_ends.tolist(), -2]
     # Slices of bytes are compared in one go, whatever their width.
-    raw_a, raw_b = ends.astype("<i8").tobytes(), other_ends.astype("<i8").tobytes()
+    raw_a, raw_b = (np.array(x, dtype="<i8").tobytes() for x in (a, b))
     steps, i, j = bytearray(), 0, 0
-    while i < len(a):
-        if a[i] == b[j]:
-            run, width = 1, 2
-            while i + run < len(a) and (raw_a[8 * (i + run):8 * (i + run + width)]
-                                        == raw_b[8 * (j + run):8 * (j + run + width)]):
-                run, width = run + width, 2 * width
-            while width > 1:
-                width //= 2
-                if raw_a[8 * (i + run):8 * (i + run + width)] == raw_b[8 * (j + run):8 * (j + run + width)]:
-                    run += width
-            run = min(run, len(a) - i)
-            steps += b"\3" * run
-            i, j = i + run, j + run
-            continue
+    while i < len(a) - 1:
         x, y = a[i], b[j]
         while x != y:
             if x < y:
@@ -78,6 +67,17 @@ def facing_steps(ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
                 y = b[j]
         steps.append(BOTH)
         i, j = i + 1, j + 1
+        if a[i] != b[j]:
+            continue
+        width, from_a, from_b = 8, 8 * i, 8 * j
+        while raw_a[from_a:from_a + width] == raw_b[from_b:from_b + width]:
+            from_a, from_b, width = from_a + width, from_b + width, 2 * width
+        while width > 8:
+            width //= 2
+            if raw_a[from_a:from_a + width] == raw_b[from_b:from_b + width]:
+                from_a, from_b = from_a + width, from_b + width
+        steps += b"\3" * (from_a // 8 - i)
+        i, j = from_a // 8, from_b // 8
     return np.frombuffer(bytes(steps), dtype=np.uint8)
 
 
@@ -100,6 +100,7 @@ class TokenizerPair:
             except KeyError:
                 continue
         self.piece_sizes = np.array([len(p) for p in self.pieces])
+        self.digits = np.array([str(i).encode() for i in range(max(len(self.sizes), len(names)))])
         self.remembered: dict[bytes, tuple[bytes, bytes, bool]] = {}
 
     def _bytewise(self, text: str) -> list[int]:
@@ -112,15 +113,29 @@ class TokenizerPair:
             exact.no_truncation()
             return exact.encode(text, add_special_tokens=False).ids
 
-    def _encode(self, passages: list[bytes]) -> dict[bytes, tuple[bytes, bytes, bool]]:
+    def _encode(self, passages: list[bytes]) -> list[tuple[bytes, bytes, bool]]:
         """Ids of both tokenizers for passages that begin with a blank, and whether both spell the passage."""
         texts = [p.decode() for p in passages]
-        found = {}
-        for passage, text, ids in zip(passages, texts, self.by_piece.encode([t[1:] for t in texts], num_threads=1)):
-            own = self._bytewise(text)
-            spelled = (b"".join([self.pieces[i] for i in ids]) == passage
-                       and self.bytewise.decode_bytes(own) == passage)
-            found[passage] = np.array(own, "<i4").tobytes(), np.array(ids, "<i4").tobytes(), spelled
+        ids = [self._bytewise(t) for t in texts]
+        other_ids = self.by_piece.encode([t[1:] for t in texts], num_threads=1)
+        spelled = [True] * len(passages)
+        spell = lambda own, other: (self.bytewise.decode_bytes(own), b"".join([self.pieces[i] for i in other]))
+        whole = b"".join(passages)
+        if spell(list(chain(*ids)), chain(*other_ids)) != (whole, whole):
+            spelled = [spell(own, other) == (p, p) for p, own, other in zip(passages, ids, other_ids)]
+        return [(array("i", own).tobytes(), array("i", other).tobytes(), ok)
+                for own, other, ok in zip(ids, other_ids, spelled)]
+
+    def _ids(self, passages: list[bytes]) -> list[tuple[bytes, bytes, bool]]:
+        """As `_encode`, with short passages remembered."""
+        found = list(map(self.remembered.get, passages))
+        new = [i for i, entry in enumerate(found) if entry is None]
+        if len(self.remembered) > REMEMBERED_WORDS:
+            self.remembered.clear()
+        for i, entry in zip(new, self._encode([passages[i] for i in new])):
+            found[i] = entry
+            if len(passages[i]) <= LONGEST_REMEMBERED:
+                self.remembered[passages[i]] = entry
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -129,31 +144,26 @@ class TokenizerPair:
         A text that is null, empty or not spelled by both has none.
         """
         data, offsets = words.text_bytes(pc.binary_join_element_wise("", texts.fill_null(""), " "))
-        raw = data.tobytes()
-        cuts = np.zeros(0, dtype=np.int64)
+        starts = offsets[:-1]
         if self.by_word:
-            cuts = np.flatnonzero((data[1:-1] == 0x20) & _IS_GRAPH[data[:-2]] & (data[2:] > 0x20)) + 1
-        starts = np.union1d(offsets[:-1], cuts)
-        bounds = [*starts.tolist(), len(raw)]
-        passages = [raw[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        new = self._encode(list({p for p in passages if p not in self.remembered}))
-        if len(self.remembered) > REMEMBERED_WORDS:
-            new |= {p: self.remembered[p] for p in set(passages) - new.keys()}
-            self.remembered.clear()
-        known = self.remembered
-        entries = [new[p] if p in new else known[p] for p in passages]
-        known.update((p, e) for p, e in new.items() if len(p) <= LONGEST_REMEMBERED)
-
+            blanks = (data[1:-1] == 0x20) & _IS_GRAPH[data[:-2]] & (data[2:] > 0x20)
+            starts = np.union1d(starts, np.flatnonzero(blanks) + 1)
+        passages = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
+        ).dictionary_encode()
+        number = passages.indices.to_numpy()
+        entries = self._ids(passages.dictionary.to_pylist())
         first = np.searchsorted(starts, offsets[:-1])
-        spelled = np.logical_and.reduceat(np.array([e[2] for e in entries], dtype=bool), first)
-        if not spelled.all():
-            kept = np.repeat(spelled, np.diff(np.append(first, len(entries))))
-            entries = [e if k else (b"", b"", False) for e, k in zip(entries, kept)]
+        spelled = np.logical_and.reduceat(np.array([e[2] for e in entries], dtype=bool)[number], first)
+        kept = np.repeat(spelled, np.diff(np.append(first, len(number))))
         sides = []
         for side in (0, 1):
             ids = [e[side] for e in entries]
-            sizes = np.array([len(i) for i in ids], dtype=np.int64) // 4
-            sides += [np.frombuffer(b"".join(ids), dtype="<i4"), np.add.reduceat(sizes, first)]
+            sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // array("i").itemsize
+            of_passage = np.where(kept, sizes[number], 0)
+            place = (np.cumsum(sizes) - sizes)[number] - (np.cumsum(of_passage) - of_passage)
+            flat = np.frombuffer(b"".join(ids), dtype=np.int32)
+            sides += [flat[np.repeat(place, of_passage) + np.arange(of_passage.sum())], np.add.reduceat(of_passage, first)]
         return tuple(sides)
 
 
@@ -163,11 +173,11 @@ def tokenizer_pair(tokenizer_json: str, piece_model: bytes) -> TokenizerPair:
     return TokenizerPair(tokenizer_json, piece_model)
 
 
-def _group_texts(ids: np.ndarray, other_ids: np.ndarray, steps: np.ndarray,
-                 last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _group_texts(ids: np.ndarray, other_ids: np.ndarray, steps: np.ndarray, last: np.ndarray,
+                 digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Groups written as `a1,a2|b1;a3|b2,b3`, end to end, and how long each token's part is.
 
-    `last` marks the groups that end a text.
+    `last` marks the groups that end a text; `digits` has every id as text.
     """
     closes = np.flatnonzero(steps == BOTH)
     sizes = [np.diff(np.cumsum(steps & side > 0)[closes], prepend=0) for side in (FIRST, SECOND)]
@@ -175,21 +185,16 @@ def _group_texts(ids: np.ndarray, other_ids: np.ndarray, steps: np.ndarray,
     begins = ends - sizes[0] - sizes[1]
     own = np.arange(len(ids)) + np.repeat(begins - (np.cumsum(sizes[0]) - sizes[0]), sizes[0])
     other = np.arange(len(other_ids)) + np.repeat(begins + sizes[0] - (np.cumsum(sizes[1]) - sizes[1]), sizes[1])
-    numbers = np.empty(len(ids) + len(other_ids), dtype=np.int64)
+    numbers = np.empty(len(ids) + len(other_ids), dtype=np.int32)
     numbers[own], numbers[other] = ids, other_ids
     marks = np.full(len(numbers), ord(","), dtype=np.uint8)
     marks[begins + sizes[0] - 1] = ord("|")
     marks[ends - 1] = np.where(last, 0, ord(";"))
-    width = len(str(numbers.max(initial=0)))
-    digits = np.zeros((len(numbers), width + 1), dtype=np.uint8)
-    length = np.ones(len(numbers), dtype=np.int64)
-    for place in range(1, width):
-        length += numbers >= 10 ** place
-    for place in range(width):
-        used = length > place
-        digits[used, place] = ord("0") + numbers[used] // 10 ** (length[used] - 1 - place) % 10
-    digits[np.arange(len(numbers)), length] = marks
-    return digits[digits > 0], length + (marks > 0)
+    written = np.zeros((len(numbers), digits.itemsize + 1), dtype=np.uint8)
+    written[:, :-1] = digits.view(np.uint8).reshape(len(digits), -1)[numbers]
+    written[:, -1] = marks
+    used = written > 0
+    return written[used], used.sum(axis=1)
 
 
 _BLOCK_COLUMNS = ("block bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
@@ -208,7 +213,7 @@ def _aligned_block(pair: TokenizerPair, block: int, docs: pa.RecordBatch) -> pa.
     n_links = np.bincount(link_text, minlength=len(docs))
     n_groups = np.bincount(link_text[closes], minlength=len(docs))
     last = np.append(np.diff(link_text[closes]) != 0, True)[:closes.sum()]
-    written, lengths = _group_texts(ids, other_ids, steps, last)
+    written, lengths = _group_texts(ids, other_ids, steps, last, pair.digits)
     ends = np.append(0, np.cumsum(lengths))[np.cumsum(n_a + n_b)]
     view = memoryview(written)
     digests = [hashlib.sha256(view[a:b]).hexdigest() if b > a else "" for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
