@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clicklens.llm import (byte_pairs, language_centroids, quality_rules, repeated_passages as passages,
+from clicklens.llm import (byte_pairs, language_centroids, near_copies, quality_rules, repeated_passages as passages,
                            similar_texts, source_divergence, source_mixing, token_alignment, url_reputation,
                            vector_neighbors, web_archive)
 
@@ -105,3 +105,8 @@ def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers face each other in every document."""
     return token_alignment.aligned_tokens(_table(spark, folder, "documents"), tokenizer_file(), piece_model())
+
+
+def near_copy_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of each document, and whether it is the one to keep."""
+    return near_copies.near_copy_classes(_table(spark, folder, "documents"), percent=80, words_each=2)

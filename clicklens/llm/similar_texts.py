@@ -6,59 +6,25 @@ both: texts that share a group's content meet in one shard.
 Within a shard the group counts of each text are a point of an R-tree. The sum
 of the smaller counts of two points bounds the shingles the texts can share, so
 the tree rules out most pairs; the rest are compared shingle by shingle.
-A shard too large for one task is cut into parts. Each part meets the shard's
-first text, its hub, and only texts that the hub does not reach go on to meet
-the other parts. So the work on a large group of near copies grows with its
-size, not with its square.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
-from clicklens.llm import words
-from clicklens.llm.components import connected_components
-from clicklens.llm.frames import pieces, small_side, stored
+from clicklens.llm import linked_texts, words
 
 #: Groups of a text that are used to find partners. Each is unchanged in a linked
 #: text with a chance of over a third, so none is in one of 10**12 links at most.
 GROUPS_USED = 64
-#: Shingles of all texts compared together in one task.
-SHARD_SHINGLES = 4_000_000
 #: Coordinates of a point in the R-tree.
 COORDINATES = 128
 #: Entries of an R-tree node.
 FAN_OUT = 16
 
-_SET_COLUMNS = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, group_keys array<bigint>"
-
-
-def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
-    """The sorted distinct hashes of each text's shingles of `size` words.
-
-    A-Z are lower-cased. A text with fewer words has one shingle, the whole
-    sequence; a null text or one without words has none.
-    """
-    data, offsets = words.text_bytes(column)
-    data = words.lower_ascii(data)
-    starts, ends, first = words.word_bounds(data, offsets)
-    hashes = words.word_hashes(data, starts, ends)
-    shingles = words.shingle_hashes(hashes, size)
-    sets = []
-    for begin, end in zip(first[:-1].tolist(), first[1:].tolist()):
-        if end - begin >= size:
-            found = np.sort(shingles[begin:end - size + 1])
-            sets.append(found[np.append(True, found[1:] != found[:-1])])
-        elif end > begin:
-            sets.append(words.mix(words.shingle_hashes(hashes[begin:end], end - begin) + np.uint64(end - begin)))
-        else:
-            sets.append(hashes[:0])
-    return sets
-
 
 def size_classes() -> np.ndarray:
     """Lower bounds of the classes of set sizes that share a number of groups."""
@@ -68,7 +34,7 @@ def size_classes() -> np.ndarray:
     return np.array(bounds)
 
 
-def group_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+def group_keys(sets: list[np.ndarray], percent: int, groups_used: int = GROUPS_USED) -> list[np.ndarray]:
     """Keys of the shingle groups of each set; two linked sets share one at least.
 
     Sets of a and b <= a shingles that overlap enough differ in at most
@@ -87,13 +53,13 @@ def group_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     deal = 0
     while todo:
         count = np.array([(bounds[c + 1] - 1) * (100 - percent) // percent + 1 for _, c in todo])
-        groups = np.minimum(count, GROUPS_USED)
+        groups = np.minimum(count, groups_used)
         first = np.concatenate([[0], np.cumsum(groups)])
         member = np.concatenate([sets[i] for i, _ in todo])
         of = np.repeat(np.arange(len(todo)), [sizes[i] for i, _ in todo])
         spread = words.mix(member + np.uint64(deal))
         slot = ((spread >> np.uint64(20)) % count[of].astype(np.uint64)).astype(np.int64)
-        used = slot < GROUPS_USED
+        used = slot < groups_used
         spread, slot = spread[used], first[of[used]] + slot[used]
         sums = np.zeros(first[-1], dtype=np.uint64)
         np.add.at(sums, slot, spread)
@@ -116,25 +82,6 @@ def group_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     return [np.concatenate(k) if k else np.zeros(0, dtype=np.uint64) for k in keys]
 
 
-def _set_rows(percent: int, size: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                sets = shingle_sets(piece.column("text"), size)
-                keys = group_keys(sets, percent)
-                offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-                flat = np.concatenate(keys).view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    piece.column("doc_id").cast(pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([int(np.add.reduce(s).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
-                    pa.array([int(np.bitwise_xor.reduce(words.mix(s)).view(np.int64)) if len(s) else 0
-                              for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int64())),
-                ], ["doc_id", "n_shingles", "set_a", "set_b", "group_keys"])
-    return rows
-
-
 class CountTree:
     """R-tree over count vectors, loaded in one go; a node keeps the largest counts below it."""
 
@@ -159,141 +106,26 @@ class CountTree:
         return self.order[nodes]
 
 
-def shard_links(ids: list[int], sets: list[np.ndarray], percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Links that connect all texts of a shard which any chain of links connects.
-
-    A pair already connected through others is not compared again. The second
-    result numbers the connected group that each text is in.
-    """
+def tree_search(sets: list[np.ndarray], percent: int):
+    """A search for the texts that may share enough with one of `sets`, given by its place."""
     sizes = np.array([len(s) for s in sets])
     points = np.stack([np.bincount((s >> np.uint64(40)).astype(np.int64) % COORDINATES, minlength=COORDINATES)
                        for s in sets]).astype(np.int32)
     tree = CountTree(points, sizes)
-    group = np.arange(len(ids))
-    links = []
-    for i, own in enumerate(sets):
-        near = tree.search(points[i], len(own), percent)
-        near = near[(near > i) & (group[near] != group[i])]
-        for j in near.tolist():
-            if group[j] == group[i]:
-                continue
-            both = np.concatenate([own, sets[j]])
-            both.sort(kind="stable")
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            if 100 * shared >= percent * (len(both) - shared):
-                links.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
-    return links, group
-
-
-def _shard_rows(percent: int, size: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, ids, sets = None, [], []
-
-        def found() -> Iterator[pa.RecordBatch]:
-            if len(ids) < 2:
-                return
-            links, group = shard_links(ids, sets, percent)
-            hub = shard[0]
-            if hub in ids:
-                reached = group == group[ids.index(hub)]
-                links += [(doc, None) for doc, near in zip(ids, reached) if not near]
-            if links:
-                node, other = zip(*links)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in ([hub] * len(links), node, other)],
-                                                 ["hub", "node", "other"])
+    return lambda i: tree.search(points[i], int(sizes[i]), percent)
 
-        for batch in batches:
-            names = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "part", "facing"))))
-            docs, at = batch.column("doc_id").to_pylist(), 0
-            for piece in pieces(batch, "text"):
-                for own in shingle_sets(piece.column("text"), size):
-                    if names[at] != shard:
-                        yield from found()
-                        shard, ids, sets = names[at], [], []
-                    ids.append(docs[at])
-                    sets.append(own)
-                    at += 1
-        yield from found()
-    return rows
 
-
-def _tile_links(texts: DataFrame, tiles: DataFrame, percent: int, words_each: int) -> DataFrame:
-    """Links among the texts of each tile; `tiles` has hub, part, facing and doc_id.
-
-    Returns hub, node and other. A text that is not connected with the hub,
-    where the tile holds it, comes with a null `other`.
-    """
-    return (texts.join(small_side(tiles), "doc_id")
-            .repartition("hub", "part", "facing").sortWithinPartitions("hub", "part", "facing")
-            .select("hub", "part", "facing", "doc_id", "text")
-            .mapInArrow(_shard_rows(percent, words_each), "hub bigint, node bigint, other bigint"))
-
-
-def _shard_parts(members: DataFrame) -> DataFrame:
-    """`members` (hub, doc_id, n_shingles) with the number of `parts` of the shard and the text's own `part`."""
-    large = stored(members.groupBy("hub").agg(F.sum("n_shingles").alias("total"))
-                   .select("hub", F.ceil(F.col("total") / F.lit(SHARD_SHINGLES // 2)).cast("int").alias("parts"))
-                   .where("parts > 2"), "large-shards")
-    return (members.join(small_side(large), "hub", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-            .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")))
-
-
-def _links_of_shards(texts: DataFrame, members: DataFrame, percent: int, words_each: int) -> DataFrame:
-    """Links (node, other) that connect the texts of every shard; `members` has hub, doc_id and n_shingles."""
-    members = _shard_parts(members)
-    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
-    tiles = members.select("hub", "doc_id", F.lit(0).alias("facing"), F.explode(
-        F.when(F.col("doc_id") == F.col("hub"), every("parts")).otherwise(F.array("part"))).alias("part"))
-    near_hub = stored(_tile_links(texts, stored(tiles, "shard-tiles"), percent, words_each), "hub-links")
-
-    cut = members.where("parts > 1")
-    apart = stored(near_hub.where("other is null").select("hub", F.col("node").alias("doc_id"))
-                   .join(cut, ["hub", "doc_id"]).select("hub", "doc_id", "n_shingles", F.col("parts").alias("own_parts")),
-                   "texts-apart")
-    apart = _shard_parts(apart).withColumnsRenamed({"parts": "sides", "part": "facing"})
-    sides = apart.select("hub", "sides").distinct()
-    tiles = (apart.select("hub", "doc_id", F.explode(every("own_parts")).alias("part"), "facing")
-             .union(cut.join(sides, "hub").select("hub", "doc_id", "part", F.explode(every("sides")).alias("facing")))
-             .distinct())
-    far_links = _tile_links(texts, stored(tiles, "facing-tiles"), percent, words_each)
-    return near_hub.unionByName(far_links).where("other is not null").select("node", "other")
-
-
-def similar_text_classes(docs: DataFrame, percent: int = 80, words_each: int = 5) -> DataFrame:
+def similar_text_classes(docs: DataFrame, percent: int = 80, words_each: int = 5,
+                         groups_used: int = GROUPS_USED) -> DataFrame:
     """One row per row of `docs` (doc_id, text) with the class of texts it is linked to.
 
-    Returns doc_id, n_shingles (size of its shingle set) and component_id, the
-    smallest doc_id it can reach over links. Texts link when their sets of
-    shingles of `words_each` words overlap in at least `percent` percent of
-    their union (50 to 99).
-
-    Null or wordless texts have no shingles and are linked with nothing. Rows
-    that repeat a doc_id count as one document. A row without doc_id keeps a
-    null component_id and links nothing. Other columns are ignored.
+    See `linked_texts.linked_text_classes`, also for nulls and repeats.
+    `percent` is 50 to 99. With more `groups_used` than the longest text has
+    shingles, no link can be missed; the default misses one in 10**12 at most.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sets = stored(texts.mapInArrow(_set_rows(percent, words_each), _SET_COLUMNS), "shingle-sets")
-    # Texts with equal sets form one class; only its smallest doc_id goes on.
-    same = ["n_shingles", "set_a", "set_b"]
-    classes = stored(sets.where("n_shingles > 0 and doc_id is not null")
-                     .groupBy(same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "set-classes")
-    copies = (sets.select("doc_id", *same).join(classes.where("copies > 1"), same)
-              .where("doc_id <> first_id").select("doc_id", "first_id").distinct())
-    copies = stored(copies, "set-copies")
-    keys = (sets.where("doc_id is not null")
-            .join(small_side(copies.select("doc_id").distinct()), "doc_id", "left_anti")
-            .select("doc_id", "n_shingles", F.explode("group_keys").alias("group_key")))
-    shared = stored(keys.groupBy("group_key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-                    .where("hub <> last").select("group_key", "hub"), "shared-groups")
-    members = stored(keys.join(small_side(shared), "group_key").select("hub", "doc_id", "n_shingles").distinct(),
-                     "shard-members")
-    links = _links_of_shards(texts, members, percent, words_each)
-    links = links.unionByName(copies.select(F.col("doc_id").alias("node"), F.col("first_id").alias("other")))
-    components = stored(connected_components(links), "components")
-    return (sets.select("doc_id", "n_shingles")
-            .join(small_side(components.withColumnRenamed("node", "doc_id")), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return linked_texts.linked_text_classes(docs, percent, words_each,
+                                            partial(group_keys, percent=percent, groups_used=groups_used),
+                                            partial(tree_search, percent=percent))
 
 
 def one_text_per_class(docs: DataFrame, percent: int = 80, words_each: int = 5) -> DataFrame:
@@ -301,6 +133,4 @@ def one_text_per_class(docs: DataFrame, percent: int = 80, words_each: int = 5)
 
     Rows with no words or no doc_id are linked with nothing and stay.
     """
-    linked = stored(similar_text_classes(docs, percent, words_each).where("component_id < doc_id").select("doc_id").distinct(),
-                    "linked-texts")
-    return docs.join(small_side(linked), "doc_id", "left_anti")
+    return linked_texts.one_text_per_class(docs, similar_text_classes(docs, percent, words_each))

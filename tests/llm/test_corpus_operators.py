@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clicklens.llm import (byte_pairs, chat_format, components, language_centroids, quality_rules, repeated_passages,
+from clicklens.llm import (byte_pairs, chat_format, components, language_centroids, linked_texts, near_copies,
+                           quality_rules, repeated_passages,
                            similar_texts, source_mixing, suffix_sorting, url_reputation, vector_neighbors, web_archive)
 from clicklens.llm.queries import tokenizer_file
 
@@ -56,7 +57,8 @@ def _shingles(text: str | None, size: int) -> frozenset:
 
 @pytest.mark.parametrize(("percent", "size", "shard"), [(90, 3, 4_000_000), (80, 5, 4_000_000), (80, 5, 100), (60, 2, 60)])
 def test_similar_texts_equal_all_pairs(docs, texts, monkeypatch, percent, size, shard):
-    monkeypatch.setattr(similar_texts, "SHARD_SHINGLES", shard)
+    monkeypatch.setattr(linked_texts, "SHARD_SHINGLES", shard)
+    monkeypatch.setattr(linked_texts, "TEXT_SHINGLES", 0)
     sets = {i: _shingles(t, size) for i, t in texts.items()}
     label = {i: i for i in texts}
     for a in texts:
@@ -65,8 +67,35 @@ def test_similar_texts_equal_all_pairs(docs, texts, monkeypatch, percent, size,
             if both and 100 * both >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
                 low, high = sorted((label[a], label[b]))
                 label = {i: low if c == high else c for i, c in label.items()}
+    expected = {i: (len(sets[i]), label[i]) for i in texts}
     rows = similar_texts.similar_text_classes(docs, percent, size).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), label[i]) for i in texts}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
+    if percent >= 80:
+        rows = near_copies.near_copy_classes(docs, percent, size).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
+        assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
+
+
+def test_registers_estimate_the_overlap():
+    rng = np.random.default_rng(1)
+    shared = rng.integers(0, 1 << 63, 40_000, dtype=np.uint64) * np.uint64(2)
+    for common in (5_000, 20_000, 30_000):
+        sets = [np.sort(shared[:20_000]), np.sort(shared[20_000 - common:40_000 - common])]
+        found = near_copies.registers(sets)
+        assert np.mean(found[0] == found[1]) == pytest.approx(common / (40_000 - common), abs=0.08)
+
+
+def test_work_on_near_copies_grows_with_their_number(monkeypatch):
+    """Texts that the first one reaches are compared once each."""
+    rng = np.random.default_rng(2)
+    base = np.sort(rng.integers(0, 1 << 63, 300, dtype=np.uint64))
+    compared = []
+    overlaps = linked_texts.overlaps
+    monkeypatch.setattr(linked_texts, "overlaps", lambda *a: compared.append(1) or overlaps(*a))
+    sets = [np.delete(base, i % 300) for i in range(1000)] + [base[:5]]
+    links, group = linked_texts.shard_links(sets, 90, lambda s: similar_texts.tree_search(s, 90))
+    assert len(links) == 999 and len(set(group[:1000])) == 1 and group[1000] != group[0]
+    assert len(compared) < 1100
 
 
 def test_components_of_chains_stars_and_no_links(spark):
