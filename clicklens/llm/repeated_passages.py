@@ -6,6 +6,7 @@ around an anchor meet in the shard that its hash names. A first pass marks the
 anchors of several documents in a bitmap; text around all others cannot repeat
 and stays where it is. A shard sorts the suffixes of its passages, and suffixes
 that share enough bytes with their neighbours belong to one repeated string.
+It sorts them in parts that stay in the CPU's cache, dealt by the anchor's hash.
 Shards larger than memory are sorted in blocks and merged from disk.
 """
 
@@ -31,8 +32,8 @@ LENGTH = 50
 ANCHOR_BYTES = 16
 #: The bitmap of anchors has 2**29 places in this many parts. When it fills up, more text is compared.
 MAP_PARTS, PART_BITS = 256, 21
-#: Text whose passages are packed together, and text sorted in memory at once.
-PACK_BYTES, BLOCK_BYTES = 4 << 20, 3 << 20
+#: Text whose passages are packed together, passages held in memory, and text sorted at once.
+PACK_BYTES, BLOCK_BYTES, SORTED_BYTES = 4 << 20, 6 << 20, 1 << 18
 #: Places looked at together; positions within them fit in 24 bits.
 WINDOW_PLACES = 1 << 18
 
@@ -153,8 +154,8 @@ def _bitmap(path: str) -> np.ndarray:
     return bits.reshape(-1)
 
 
-#: What a packed passage has besides its text: document, its text's hash, first place, strings.
-_PASSAGE = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<u4"), ("strings", "u1")])
+#: What a packed passage has besides its text: document, its text's hash, first place, strings, bits of its anchor.
+_PASSAGE = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<u4"), ("strings", "u1"), ("anchor", "u1")])
 
 
 def _packed_passages(length: int, shards: int, bitmap: str):
@@ -174,6 +175,8 @@ def _packed_passages(length: int, shards: int, bitmap: str):
                 head["doc_id"] = piece.column("doc_id").to_numpy()[text]
                 head["text_key"] = piece.column("text_key").to_numpy()[text]
                 head["start"], head["strings"] = start - offsets[text], strings
+                # Anchors have small hashes, so their bits are mixed again.
+                head["anchor"] = words.mix(hashes) & np.uint64(255)
                 heads.append(head)
                 shard.append((hashes % np.uint64(shards)).astype(np.int64))
                 raw = data.tobytes()
@@ -201,7 +204,7 @@ class _Shard:
 
     def _clear(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.heads, self.of, self.size = [], [], 0
+        self.heads, self.of, self.size, self.held = [], [], 0, 0
 
     def add(self, heads: np.ndarray, text: bytes) -> None:
         """Add passages; each distinct one is kept once in a block."""
@@ -216,41 +219,53 @@ class _Shard:
             start = end
         self.heads.append(heads)
         self.of.append(np.array(of, dtype=np.int64))
-        if self.size >= BLOCK_BYTES:
+        self.held += heads.nbytes
+        # A passage of many documents has little text, but a head for each of them.
+        if self.size + self.held >= BLOCK_BYTES:
             self._sort_block(last=False)
 
-    def _sorted(self) -> tuple[np.ndarray, ...]:
-        """Suffixes of the block in order: places, bytes shared with the one before, first owner and number."""
-        heads, of = np.concatenate(self.heads), np.concatenate(self.of)
-        data = np.frombuffer(b"\0".join(self.known) + b"\0", dtype=np.uint8)
-        sizes = np.fromiter(map(len, self.known), np.int64, len(self.known)) + 1
-        starts = np.cumsum(sizes) - sizes
-        owner = np.full(len(sizes), np.iinfo(np.int64).max)
+    def _sorted_parts(self, heads: np.ndarray, of: np.ndarray, first: np.ndarray, strings: np.ndarray) -> Iterator[tuple]:
+        """Suffixes of each part in order: text, places, bytes shared with the one before, first owner and number.
+
+        Equal strings have equal anchors, so they are in one part.
+        """
+        passages = list(self.known)
+        owner = np.full(len(passages), np.iinfo(np.int64).max)
         np.minimum.at(owner, of, heads["doc_id"])
-        strings = sizes - self.length
-        passage = np.repeat(np.arange(len(sizes)), strings)
-        number = np.arange(len(passage))
-        places = starts[passage] + number - (np.cumsum(strings) - strings)[passage]
-        text = data.astype(np.int32) + 1
-        text[starts + sizes - 1] = 0
-        order = np.argsort(suffix_ranks(text, places), kind="stable")
-        places, owner = places[order], owner[passage[order]]
-        shared = np.append(0, shared_bytes(data, places[:-1], places[1:], self.length))
-        return data, places, shared, owner, number[order], np.cumsum(strings) - strings
+        anchor = np.zeros(len(passages), dtype=np.int64)
+        anchor[of] = heads["anchor"]
+        for _, members in _grouped(anchor * (1 + self.size // SORTED_BYTES) >> 8):
+            data = np.frombuffer(b"\0".join([passages[i] for i in members.tolist()]) + b"\0", dtype=np.uint8)
+            count = strings[members]
+            ends = np.cumsum(count + self.length)
+            passage = np.repeat(np.arange(len(members)), count)
+            inner = np.arange(len(passage)) - (np.cumsum(count) - count)[passage]
+            places = (ends - count - self.length)[passage] + inner
+            text = data.astype(np.int32) + 1
+            text[ends - 1] = 0
+            order = np.argsort(suffix_ranks(text, places), kind="stable")
+            places, passage, inner = places[order], members[passage[order]], inner[order]
+            shared = np.append(0, shared_bytes(data, places[:-1], places[1:], self.length))
+            yield data, places, shared, owner[passage], first[passage] + inner
 
     def _sort_block(self, last: bool) -> Iterator[np.ndarray] | None:
-        data, places, shared, owner, number, first = self._sorted()
+        heads, of = np.concatenate(self.heads), np.concatenate(self.of)
+        strings = np.fromiter(map(len, self.known), np.int64, len(self.known)) + 1 - self.length
+        first = np.cumsum(strings) - strings
+        parts = self._sorted_parts(heads, of, first, strings)
         if last and not self.queue:
-            low = np.empty(len(places), dtype=np.int64)
-            low[number] = _first_owner(shared >= self.length, owner)
-            return self._repeated(np.concatenate(self.heads), first[np.concatenate(self.of)], low)
+            low = np.empty(strings.sum(), dtype=np.int64)
+            for _, _, shared, owner, number in parts:
+                low[number] = _first_owner(shared >= self.length, owner)
+            return self._repeated(heads, first[of], low)
         self.queue = self.queue or SuffixQueue(self.folder, self.length)
-        prefixes = np.ndarray((len(data) - self.length + 1,), dtype=f"S{self.length}", buffer=data, strides=(1,))
-        self.queue.push(prefixes[places], shared, owner, number + self.strings)
+        for data, places, shared, owner, number in parts:
+            prefixes = np.ndarray((len(data) - self.length + 1,), dtype=f"S{self.length}", buffer=data, strides=(1,))
+            self.queue.push(prefixes[places], shared, owner, number + self.strings)
         path = f"{self.folder}/passages-{len(self.blocks)}.npz"
-        np.savez(path, heads=np.concatenate(self.heads), first=first[np.concatenate(self.of)] + self.strings)
-        self.blocks.append((len(places), path))
-        self.strings += len(places)
+        np.savez(path, heads=heads, first=first[of] + self.strings)
+        self.blocks.append((int(strings.sum()), path))
+        self.strings += int(strings.sum())
         self._clear()
         return None
 

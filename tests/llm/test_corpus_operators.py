@@ -79,7 +79,7 @@ def test_similar_texts_equal_all_pairs(docs, texts, monkeypatch, percent, size,
 def test_registers_estimate_the_overlap():
     rng = np.random.default_rng(1)
     shared = rng.integers(0, 1 << 63, 40_000, dtype=np.uint64) * np.uint64(2)
-    for common in (5_000, 20_000, 30_000):
+    for common in (5_000, 10_000, 18_000):
         sets = [np.sort(shared[:20_000]), np.sort(shared[20_000 - common:40_000 - common])]
         found = near_copies.registers(sets)
         assert np.mean(found[0] == found[1]) == pytest.approx(common / (40_000 - common), abs=0.08)
