@@ -25,8 +25,9 @@ SHARD_SHINGLES, TEXT_SHINGLES = 4_000_000, 200
 
 #: Takes the shingle sets of some texts and gives each text's keys; linked texts share one.
 Keys = Callable[[list[np.ndarray]], list[np.ndarray]]
-#: Takes the shingle sets of a shard and gives a search: from a text's place to the places it may be linked with.
-Index = Callable[[list[np.ndarray]], Callable[[int], np.ndarray]]
+#: Takes the shingle sets of a shard and gives a search: from a text's place, and a mask of the places that
+#: matter, to those it may be linked with, the likeliest first where that is known.
+Index = Callable[[list[np.ndarray]], Callable[[int, np.ndarray], np.ndarray]]
 
 _SET_COLUMNS = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"
 
@@ -97,9 +98,9 @@ def shard_links(sets: list[np.ndarray], percent: int, index: Index, hub: int = 0
         return links, group
     search = index(sets)
     for i in np.flatnonzero(~reached).tolist():
-        near = search(i)
-        near = near[((near > i) | reached[near]) & (group[near] != group[i])]
-        for j in near.tolist():
+        matters = reached & (group != group[i])
+        matters[i + 1:] |= group[i + 1:] != group[i]
+        for j in search(i, matters).tolist():
             if group[j] != group[i] and overlaps(sets[i], sets[j], percent):
                 links.append((i, j))
                 group[group == group[j]] = group[i]
@@ -181,13 +182,16 @@ def _links_of_shards(texts: DataFrame, members: DataFrame, percent: int, words_e
     return near_hub.unionByName(far_links).where("other is not null").select("node", "other")
 
 
-def linked_text_classes(docs: DataFrame, percent: int, words_each: int, keys_of: Keys, index: Index) -> DataFrame:
+def linked_text_classes(docs: DataFrame, percent: int, words_each: int, keys_of: Keys, index: Index,
+                        rare_keys: bool = False) -> DataFrame:
     """One row per row of `docs` (doc_id, text) with the class of texts it is linked to.
 
     Returns doc_id, n_shingles (size of its shingle set) and component_id, the
     smallest doc_id it can reach over links. Texts link when their sets of
     shingles of `words_each` words overlap in at least `percent` percent of
-    their union.
+    their union. With `rare_keys`, texts that are not alike hardly ever share a
+    key; then all texts connected by keys form one shard, and each text is
+    compared in one place only.
 
     Null or wordless texts have no shingles and are linked with nothing. Rows
     that repeat a doc_id count as one document. A row without doc_id keeps a
@@ -209,6 +213,11 @@ def linked_text_classes(docs: DataFrame, percent: int, words_each: int, keys_of:
                     .where("hub <> last").select("key", "hub"), "shared-keys")
     members = stored(keys.join(small_side(shared), "key").select("hub", "doc_id", "n_shingles").distinct(),
                      "shard-members")
+    if rare_keys:
+        joined = connected_components(members.select(F.col("hub").alias("node"), F.col("doc_id").alias("other")))
+        members = stored(members.select("doc_id", "n_shingles").distinct()
+                         .join(small_side(stored(joined, "key-components")), F.col("doc_id") == F.col("node"))
+                         .select(F.col("component_id").alias("hub"), "doc_id", "n_shingles"), "joined-shards")
     components = stored(connected_components(_links_of_shards(texts, members, percent, words_each, index)), "components")
     # Copies stay out of the search for components and follow their first text.
     return (sets.select("doc_id", "n_shingles").join(small_side(copies), "doc_id", "left")

@@ -112,7 +112,12 @@ def tree_search(sets: list[np.ndarray], percent: int):
     points = np.stack([np.bincount((s >> np.uint64(40)).astype(np.int64) % COORDINATES, minlength=COORDINATES)
                        for s in sets]).astype(np.int32)
     tree = CountTree(points, sizes)
-    return lambda i: tree.search(points[i], int(sizes[i]), percent)
+
+    def search(i: int, matters: np.ndarray) -> np.ndarray:
+        near = tree.search(points[i], int(sizes[i]), percent)
+        return near[matters[near]]
+
+    return search
 
 
 def similar_text_classes(docs: DataFrame, percent: int = 80, words_each: int = 5,

@@ -81,7 +81,7 @@ def test_registers_estimate_the_overlap():
     shared = rng.integers(0, 1 << 63, 40_000, dtype=np.uint64) * np.uint64(2)
     for common in (5_000, 10_000, 18_000):
         sets = [np.sort(shared[:20_000]), np.sort(shared[20_000 - common:40_000 - common])]
-        found = near_copies.registers(sets)
+        found = near_copies.registers(sets, 10)
         assert np.mean(found[0] == found[1]) == pytest.approx(common / (40_000 - common), abs=0.08)
 
 
