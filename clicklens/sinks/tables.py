@@ -156,8 +156,11 @@ class BatchStore:
         """Write `df` as the new state of `table` (not visible until commit)."""
         self._stage(table, df, batch_id, "whole", {"": [self._write(table, df, f"batch={int(batch_id)}")]})
 
-    def stage_rows(self, table: str, df: DataFrame, batch_id: int) -> None:
-        """Write `df` as rows to add to `table`."""
+    def stage_rows(self, table: str, df: DataFrame, batch_id: int, part_by: str | None = None) -> None:
+        """Write `df` as rows to add to `table`, or to its parts by the values of the column `part_by`."""
+        if part_by is not None:
+            self._stage(table, df, batch_id, "rows", self._write_parts(table, df, batch_id, part_by))
+            return
         self._stage(table, df, batch_id, "rows", {"": [self._write(table, df, f"batch={int(batch_id)}")]})
 
     def stage_parts(self, table: str, df: DataFrame, batch_id: int, column: str,
@@ -166,13 +169,16 @@ class BatchStore:
         values of `column`, and empty those of `replaced` that it has no rows
         of; other parts keep theirs. The column stays inside the files; the
         folders only name the part."""
+        self._stage(table, df, batch_id, "parts",
+                    {part: [] for part in replaced} | self._write_parts(table, df, batch_id, column))
+
+    def _write_parts(self, table: str, df: DataFrame, batch_id: int, column: str) -> dict[str, list[str]]:
         keyed = df.withColumn("part", F.col(column).cast("string")).repartition("part")
         base = os.path.join(table, f"batch={int(batch_id)}")
         keyed.write.mode("overwrite").partitionBy("part").parquet(os.path.join(self.root, base))
         fs, path = self._filesystem(base)
         names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-        self._stage(table, df, batch_id, "parts", {part: [] for part in replaced} | {
-            unquote(n[len("part="):]): [os.path.join(base, n)] for n in names if n.startswith("part=")})
+        return {unquote(n[len("part="):]): [os.path.join(base, n)] for n in names if n.startswith("part=")}
 
     def commit(self, batch_id: int, tables: Sequence[str]) -> None:
         """Make what the batch staged of `tables` visible together."""

@@ -10,12 +10,14 @@ de-duplicated by line text in Spark's state store, and handed to one
    user who now reaches the threshold on one ad and day,
 4. adds the clicks of unlisted users to `ad_stat` (date, province, city, ad)
    and `ad_click_trend` (minute, ad),
-5. commits all of it under the batch id (see `clicklens.sinks.tables.BatchStore`).
+5. ranks the ads of every date and province with new clicks again and stores
+   their new `ad_province_top3`,
+6. commits all of it under the batch id (see `clicklens.sinks.tables.BatchStore`).
 
 A batch writes only its own counts, so its cost follows its size and not that
 of the days it touches; tables are summed when they are read, and `compact`
-puts the files of many batches together. The top ads of a province follow from
-`ad_stat` when they are read.
+puts the files of many batches together. Of a stored ranking the newest version
+counts.
 
 A listed user is dropped from the batch that lists them, or with
 `ban_from_next_batch` from the one after it; clicks counted before stay. With
@@ -27,9 +29,10 @@ restart neither loses nor double counts.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,6 +40,7 @@ from clicklens.operators import ads
 from clicklens.sinks.tables import BatchStore
 from clicklens.sources.ad_lines import CLICK_COLUMNS, line_is_valid, with_parsed_line
 from clicklens.sources.tables import AD_CLICK_LINES
+from clicklens.streaming.topic_log import TopicLog
 
 USER_COUNTS = "ad_user_click_count"
 BLACKLIST = "ad_blacklist"
@@ -50,6 +54,8 @@ SCHEMAS = {
     BLACKLIST: "user_id bigint",
     STATS: "date date, province string, city string, ad_id bigint, click_count bigint",
     TREND: "date date, hour int, minute int, ad_id bigint, click_count bigint",
+    PROVINCE_TOP: "date date, province string, rank int, ad_id bigint, click_count bigint, updated_on date, "
+                  "version bigint",
     QUARANTINE: "msg_id bigint, topic_partition int, topic_offset bigint, "
                 "received_at timestamp, line string",
 }
@@ -61,13 +67,23 @@ KEYS = {
 }
 
 
+#: Keeps a stream's state on the executors' disks, with only a cache of it in memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Streams started from now on keep their state on disk; a checkpoint stays with what it began with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+
+
 def read_ad_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None) -> DataFrame:
     """Messages as a streaming DataFrame with the `ad_click_lines` columns.
 
     `fmt="kafka"` reads a topic (`options` carry the servers and topic) and
-    maps partition, offset and timestamp; any file format reads folders of
-    files that already hold the message columns.
+    maps partition, offset and timestamp; `topic_log` reads a folder written by
+    `topic_log.append_messages`, also by offset; any file format reads folders
+    of files that already hold the message columns.
     """
     options = dict(options or {})
     if fmt == "kafka":
@@ -78,6 +94,9 @@ def read_ad_stream(spark: SparkSession, source: str, fmt: str = "parquet",
             F.col("offset").alias("topic_offset"),
             F.col("timestamp").alias("received_at"),
             F.col("value").cast("string").alias("line"))
+    if fmt == TopicLog.name():
+        spark.dataSource.register(TopicLog)
+        return spark.readStream.format(fmt).options(**options).option("path", source).load()
     reader = spark.readStream.schema(AD_CLICK_LINES).options(**options)
     return reader.format(fmt).load(source)
 
@@ -117,12 +136,32 @@ class AdClickStreamJob:
     def table(self, name: str) -> DataFrame:
         """The committed state of result table `name`."""
         if name == PROVINCE_TOP:
-            return ads.province_top(ads.province_clicks(self.table(STATS)), self.top_k)
+            return self.province_top().drop("updated_on")
         rows = self.store.read(name, SCHEMAS[name])
         if name not in KEYS:
             return rows
         return rows.groupBy(*KEYS[name]).agg(F.sum("click_count").alias("click_count"))
 
+    def _newest_rankings(self) -> DataFrame:
+        same_group = Window.partitionBy("date", "province")
+        return (self.store.read(PROVINCE_TOP, SCHEMAS[PROVINCE_TOP])
+                .withColumn("newest", F.max("version").over(same_group)).where("version = newest").drop("newest"))
+
+    def province_top(self) -> DataFrame:
+        """The stored top ads of every date and province, and the day of the last batch that counted a click there."""
+        return self._newest_rankings().drop("version")
+
+    def _rank_touched(self, batch_id: int, updated_on: dt.date) -> None:
+        """Store new rankings of the dates and provinces that the batch has counted clicks for."""
+        added = self.store.staged(STATS, batch_id)
+        touched = added.select("date", "province").distinct()
+        dates = [r[0] for r in touched.select("date").distinct().collect()]
+        totals = (self.store.read(STATS, SCHEMAS[STATS]).where(F.col("date").isin(dates))
+                  .join(touched, ["date", "province"], "left_semi").unionByName(added))
+        self.store.stage_rows(PROVINCE_TOP, ads.province_top(ads.province_clicks(totals), self.top_k)
+                              .withColumns({"updated_on": F.lit(updated_on).cast("date"),
+                                            "version": F.lit(int(batch_id)).cast("bigint")}), batch_id)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: update every table for one micro-batch."""
         if self.store.is_committed(batch_id):
@@ -134,9 +173,10 @@ class AdClickStreamJob:
                 "msg_id", "topic_partition", "topic_offset", "received_at", "line"), batch_id)
             self._update(parsed.where(F.col("valid")).dropDuplicates(["line"]).select(*CLICK_COLUMNS),
                          batch_id)
+            self._rank_touched(batch_id, parsed.agg(F.max(F.to_date("received_at"))).first()[0])
         finally:
             parsed.unpersist()
-        self.store.commit(batch_id, [QUARANTINE, USER_COUNTS, BLACKLIST, STATS, TREND])
+        self.store.commit(batch_id, [QUARANTINE, USER_COUNTS, BLACKLIST, STATS, TREND, PROVINCE_TOP])
         if self.store.file_sets(STATS) > self.compact_after:
             self.compact()
 
@@ -161,12 +201,13 @@ class AdClickStreamJob:
     def compact(self) -> None:
         """Put the files of all batches together; run it between batches."""
         for name in SCHEMAS:
-            self.store.compact(name, self.table(name))
+            self.store.compact(name, self._newest_rankings() if name == PROVINCE_TOP else self.table(name))
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None,
               dedupe_horizon: str | None = None) -> StreamingQuery:
         """Start the streaming query over `messages` (a streaming DataFrame)."""
+        keep_state_on_disk(self.spark)
         writer = dedupe_messages(messages, dedupe_horizon).writeStream.foreachBatch(
             self.process_batch).option("checkpointLocation", checkpoint)
         if processing_time is not None:
