@@ -18,10 +18,10 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -163,7 +163,21 @@ class BatchStore:
             return
         self._stage(table, df, batch_id, "rows", {"": [self._write(table, df, f"batch={int(batch_id)}")]})
 
-    def stage_parts(self, table: str, df: DataFrame, batch_id: int, column: str,
+    def stage_merge(self, table: str, updates: DataFrame, batch_id: int, keys: Sequence[str],
+                    merge: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame], parts: int = 64) -> None:
+        """Merge `updates` into `table`, whose rows are dealt to `parts` by a hash of their `keys`.
+
+        `merge` is a merge rule such as `upsert_replace`. Only parts that hold a
+        key of `updates` are read and written again, so a small update costs
+        little however large the table is. A table keeps the number of parts and
+        the keys it began with.
+        """
+        part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("string")
+        touched = [r[0] for r in updates.select(part).distinct().collect()]
+        merged = merge(self.read(table, updates.schema, parts=touched), updates, keys)
+        self.stage_parts(table, merged.select(*updates.columns), batch_id, part, touched)
+
+    def stage_parts(self, table: str, df: DataFrame, batch_id: int, column: str | Column,
                     replaced: Sequence[str] = ()) -> None:
         """Write `df` as new versions of the parts of `table` it holds, by the
         values of `column`, and empty those of `replaced` that it has no rows
@@ -172,8 +186,9 @@ class BatchStore:
         self._stage(table, df, batch_id, "parts",
                     {part: [] for part in replaced} | self._write_parts(table, df, batch_id, column))
 
-    def _write_parts(self, table: str, df: DataFrame, batch_id: int, column: str) -> dict[str, list[str]]:
-        keyed = df.withColumn("part", F.col(column).cast("string")).repartition("part")
+    def _write_parts(self, table: str, df: DataFrame, batch_id: int, column: str | Column) -> dict[str, list[str]]:
+        value = F.col(column) if isinstance(column, str) else column
+        keyed = df.withColumn("part", value.cast("string")).repartition("part")
         base = os.path.join(table, f"batch={int(batch_id)}")
         keyed.write.mode("overwrite").partitionBy("part").parquet(os.path.join(self.root, base))
         fs, path = self._filesystem(base)
