@@ -8,7 +8,7 @@ costs one partial row per map task, not millions of shuffled rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.columns import half_up_ratio
@@ -177,24 +177,49 @@ def sample_quotas(sessions: DataFrame, n: int = 100, keys: tuple[str, ...] = ())
     )
 
 
+# Groups that the sessions of an hour are dealt to before the sample is drawn.
+SAMPLE_GROUPS = 64
+
+
 def sample_sessions(sessions: DataFrame, n: int = 100, seed: int = 0,
                     keys: tuple[str, ...] = ()) -> DataFrame:
-    """Exactly each hour's quota of distinct sessions, drawn without replacement.
+    """Exactly each hour's quota (see `sample_quotas`) of distinct sessions,
+    drawn without replacement.
 
     Sessions are ordered within their hour by a seeded 64-bit hash of the
     session id, which is repeatable for a fixed seed and uniform within the
-    hour. No quota exceeds `n`, so the literal bound lets Spark keep only the
-    first `n` rows per hour on each map task before the shuffle.
+    hour. The sample is mergeable: each of `SAMPLE_GROUPS` groups of an hour
+    keeps its size and its `n` lowest hashes, and no quota exceeds `n`. So one
+    pass over the sessions gives both the quotas and the sample, and no task
+    ever holds a whole hour.
     """
-    placed = sessions.withColumn("start_date", F.to_date("start_time")).withColumn(
-        "start_hour", F.hour("start_time"))
-    quotas = sample_quotas(sessions, n, keys).select(*keys, "start_date", "start_hour", "quota")
-    order = F.xxhash64(F.lit(seed), F.col("session_id"))
-    hour = Window.partitionBy(*keys, "start_date", "start_hour").orderBy(order, "session_id")
-    ranked = placed.withColumn("_draw", F.row_number().over(hour)).where(F.col("_draw") <= n)
-    drawn = ranked.join(quotas, [*keys, "start_date", "start_hour"]).where(
-        F.col("_draw") <= F.col("quota"))
-    return drawn.drop("_draw", "quota", "start_date", "start_hour")
+    placed = sessions.withColumns({
+        "_date": F.to_date("start_time"), "_hour": F.hour("start_time"),
+        "_order": F.xxhash64(F.lit(seed), F.col("session_id")),
+        "_group": F.pmod(F.xxhash64("session_id"), F.lit(SAMPLE_GROUPS))})
+    hour, day = Window.partitionBy(*keys, "_date", "_hour"), Window.partitionBy(*keys, "_date")
+    group = Window.partitionBy(*keys, "_date", "_hour", "_group")
+
+    def total(counted: str, draw: str, over) -> Column:
+        """Sum of `counted` over groups, of which the row with draw 1 stands for its group."""
+        return F.sum(F.when(F.col(draw) == 1, F.col(counted)).otherwise(0)).over(over)
+
+    in_group = placed.withColumns({
+        "_in_group": F.count(F.lit(1)).over(group),
+        "_draw": F.row_number().over(group.orderBy("_order", "session_id"))}).where(F.col("_draw") <= n)
+    in_hour = in_group.withColumns({
+        "_in_hour": total("_in_group", "_draw", hour),
+        "_rank": F.row_number().over(hour.orderBy("_order", "session_id"))}).where(F.col("_rank") <= n)
+    in_day = in_hour.withColumns({
+        "_in_day": total("_in_hour", "_rank", day),
+        "_new_day": (F.row_number().over(day.orderBy("_hour", "_rank")) == 1).cast("long")})
+    # An hour draws at most its share of n; one row of each day stays to count the days.
+    likely = in_day.where((F.col("_rank") <= _int_div(F.col("_in_hour") * n, F.col("_in_day")))
+                          | (F.col("_new_day") == 1))
+    per_day = _int_div(F.lit(n).cast("long"), F.sum("_new_day").over(Window.partitionBy(*keys)))
+    drawn = likely.withColumn("_per_day", per_day).where(
+        F.col("_rank") <= _int_div(F.col("_in_hour") * F.col("_per_day"), F.col("_in_day")))
+    return drawn.select(*sessions.columns)
 
 
 def with_user_profile(sessions: DataFrame, users: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicklens.plans.inputs import table
 from clicklens.plans.workspace import new_run_folder
 from clicklens.functions.columns import parse_action_time
-from clicklens.sinks.tables import replace_dates
+from clicklens.sinks.tables import observed_dates, replace_dates
 from clicklens.sources.actions import ACTION_COLUMNS, partition_date, typed_actions
 from clicklens.sources.ad_lines import malformed_messages, valid_messages
 
@@ -20,18 +20,19 @@ CLICK_INGEST_COLUMNS = ("msg_id", "received_at", "event_time", "date", "province
 
 def ingest_action_log(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
     """Writes the typed action log partitioned by date (one row per action_id
-    whose time parses) and the raw rows with bad times to a quarantine, by
-    date too. Re-running replaces the dates present in the input, in both. Returns the
-    table and quarantine folders."""
+    whose date and time parse) and the raw rows of which either does not to a
+    quarantine, by date too. Re-running replaces the dates present in the
+    input, in both; quarantined rows without a date are replaced together.
+    Each of the two tables takes one scan of the log. Returns their folders."""
     raw = table(spark, root, "visit_actions")
-    typed = typed_actions(raw)
-    dates = typed.select("date")
-    good = typed.where(F.col("action_time").isNotNull()).dropDuplicates(["action_id"])
+    typed, dates = observed_dates(typed_actions(raw), "date")
+    good = typed.where(F.col("action_time").isNotNull() & F.col("date").isNotNull())
     actions_dir = os.path.join(out, "actions")
     quarantine_dir = os.path.join(out, "quarantine")
-    replace_dates(good, actions_dir, "date", dates)
-    bad = raw.where(parse_action_time("action_time").isNull()).dropDuplicates(["action_id"])
-    replace_dates(bad.withColumn("date", partition_date("date")), quarantine_dir, "date", dates)
+    replace_dates(good.dropDuplicates(["action_id"]), actions_dir, "date", dates)
+    bad = raw.where(parse_action_time("action_time").isNull() | partition_date("date").isNull())
+    replace_dates(bad.dropDuplicates(["action_id"]).withColumn("date", partition_date("date")),
+                  quarantine_dir, "date", dates)
     return actions_dir, quarantine_dir
 
 
@@ -53,8 +54,8 @@ def ingest_ad_clicks(spark: SparkSession, root: str, out: str) -> tuple[str, str
         "arrival_date", F.to_date("received_at"))
     clicks_dir = os.path.join(out, "clicks")
     quarantine_dir = os.path.join(out, "quarantine")
-    arrivals = lines.select("arrival_date")
-    replace_dates(valid_messages(lines).select(*CLICK_INGEST_COLUMNS, "arrival_date"), clicks_dir,
+    observed, arrivals = observed_dates(lines, "arrival_date")
+    replace_dates(valid_messages(observed).select(*CLICK_INGEST_COLUMNS, "arrival_date"), clicks_dir,
                   "arrival_date", arrivals)
     replace_dates(malformed_messages(lines).withColumn("arrival_date", F.to_date("received_at")),
                   quarantine_dir, "arrival_date", arrivals)

@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -188,7 +188,7 @@ class BatchStore:
 
     def _write_parts(self, table: str, df: DataFrame, batch_id: int, column: str | Column) -> dict[str, list[str]]:
         value = F.col(column) if isinstance(column, str) else column
-        keyed = df.withColumn("part", value.cast("string")).repartition("part")
+        keyed = df.withColumn("part", value.cast("string")).hint("rebalance", F.col("part"))
         base = os.path.join(table, f"batch={int(batch_id)}")
         keyed.write.mode("overwrite").partitionBy("part").parquet(os.path.join(self.root, base))
         fs, path = self._filesystem(base)
@@ -217,8 +217,11 @@ class BatchStore:
 def write_partitioned(df: DataFrame, path: str, partition_by: str, replace_partitions: bool = True
                       ) -> None:
     """Write `df` partitioned by `partition_by`; with `replace_partitions` a
-    re-run replaces only the partitions present in `df`."""
-    writer = df.write.partitionBy(partition_by)
+    re-run replaces only the partitions present in `df`.
+
+    Rows of one partition are brought together first, so it has few files;
+    adaptive execution splits a large partition over several tasks."""
+    writer = df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -226,12 +229,18 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str, replace_parti
     writer.parquet(path)
 
 
-def replace_dates(df: DataFrame, path: str, column: str, dates: DataFrame) -> None:
-    """Write `df` partitioned by `column`, replacing every partition named in
-    `dates`, a table with that column, even those for which `df` has no rows
-    left. Other partitions stay."""
-    write_partitioned(df, path, column)
-    for row in dates.select(column).distinct().join(df.select(column).distinct(), column,
-                                                    "left_anti").collect():
-        df.limit(0).drop(column).write.mode("overwrite").parquet(
-            os.path.join(path, f"{column}={row[0]}"))
+def observed_dates(df: DataFrame, column: str) -> tuple[DataFrame, Observation]:
+    """`df`, and what will hold the distinct dates of `column` once it has been computed."""
+    dates = Observation()
+    return df.observe(dates, F.collect_set(column).alias("dates")), dates
+
+
+def replace_dates(df: DataFrame, path: str, column: str, arrived: Observation) -> None:
+    """Write `df` partitioned by `column`, a date, replacing every partition that
+    `arrived` (see `observed_dates`) names, even those for which `df` has no
+    rows left. Other partitions stay. Rows without a date are a partition of
+    their own. `df` is computed once."""
+    rows, written = observed_dates(df, column)
+    write_partitioned(rows, path, column)
+    for day in sorted(set(arrived.get["dates"]) - set(written.get["dates"])):
+        df.limit(0).drop(column).write.mode("overwrite").parquet(os.path.join(path, f"{column}={day}"))
