@@ -209,4 +209,5 @@ def archived_chunks(archives: DataFrame, with_payload: bool = True) -> DataFrame
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return archives.select("path").repartition("path").mapInArrow(read, _CHUNK_COLUMNS)
+    # The list is tiny however large the archives are, so the number of tasks has to be given.
+    return archives.select("path").repartitionByRange(max(archives.count(), 1), "path").mapInArrow(read, _CHUNK_COLUMNS)

@@ -219,6 +219,14 @@ def test_url_rules_and_reputation(spark):
     assert found[-2:] == [("bad.net", "/new", None, "block"), ("Ä.org", "", None, "allow")]
 
 
+def test_several_archives_are_read_by_several_tasks(spark):
+    pages = spark.range(40).selectExpr("id page_id", "'https://a.example/' url", "repeat('x', id) html").repartition(4)
+    archives = web_archive.written_archives(pages)
+    rows = web_archive.archived_chunks(archives).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert archives.count() > 1 and len({r.task for r in rows}) == archives.count()
+    assert {r.page_id for r in rows} == set(range(40))
+
+
 def test_archives_give_back_every_payload(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "CHUNK_BYTES", 100)
     html = {1: "é" * 333, 2: "same", 3: "same", 4: None, 5: "", 6: "a\r\n\r\nWARC/1.1\r\n\r\nb", 7: "x" * 200}
