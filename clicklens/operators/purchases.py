@@ -1,4 +1,4 @@
-"""What leads to a purchase: earlier clicks, earlier searches and other products.
+"""What leads to a purchase and what follows: unpaid orders and the value of customers.
 
 All functions take cleaned actions. Orders and payments name their products in
 comma-separated id lists.
@@ -101,3 +101,60 @@ def products_ordered_together(actions: DataFrame) -> DataFrame:
         (both / F.col("with_b")).alias("confidence_ba"),
         (both * baskets.agg(F.count(F.lit(1))).scalar()
          / (F.col("with_a").cast("double") * F.col("with_b"))).alias("lift"))
+
+
+def unpaid_orders(actions: DataFrame) -> DataFrame:
+    """Per order action and product, the ordered units that were never paid for.
+
+    A paid unit settles the user's oldest open unit of the product from an
+    earlier action; if there is none, it settles nothing. So the open units are
+    always the newest ones. Their number at the end is the total of orders less
+    payments, plus the payments that found nothing to settle: the deepest the
+    running balance ever falls below zero. That takes running sums instead of
+    matching unit by unit. The windows run over one user's orders and payments
+    of one product. Actions without a user are ignored.
+    """
+    units = _product_events(actions.where(F.col("user_id").isNotNull())).where(
+        F.col("kind") != _CLICKED).groupBy("user_id", "product_id", "action_time", "action_id").agg(
+        F.count_if(F.col("kind") == _ORDERED).alias("ordered_units"),
+        F.count_if(F.col("kind") == _PAID).alias("paid"))
+    history = Window.partitionBy("user_id", "product_id")
+    so_far = history.orderBy("action_time", "action_id").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.col("ordered_units") - F.col("paid")
+    sums = units.withColumns({"_balance": F.sum(change).over(so_far), "_ordered": F.sum("ordered_units").over(so_far)})
+    # An action's payments come before its orders, which they can't settle.
+    lowest = F.min(F.col("_balance") - F.col("ordered_units")).over(history)
+    left = sums.withColumns({
+        "_open": F.sum(change).over(history) - F.least(F.lit(0), lowest),
+        "_later": F.sum("ordered_units").over(history) - F.col("_ordered")})
+    unpaid = F.least(F.col("ordered_units"), F.col("_open") - F.col("_later"))
+    return left.select("action_id", "product_id", "user_id", F.col("action_time").alias("order_time"),
+                       "ordered_units", unpaid.alias("unpaid_units")).where(F.col("unpaid_units") > 0)
+
+
+def customer_scores(actions: DataFrame) -> DataFrame:
+    """Per paying user: last payment day, payments, paid products, and a score
+    from 1 to 5 for each, 1 + floor(5 * users with a lower value / users).
+
+    Users are ranked through the distinct values. Few exist: all payments
+    together hold at most about the square root of twice their number in
+    different counts. So that table is ordered in one task and broadcast.
+    """
+    paid = actions.where(F.col("user_id").isNotNull()).select(
+        "user_id", "action_time", F.size(parse_id_list("pay_product_ids")).alias("products")).where("products > 0")
+    users = paid.groupBy("user_id").agg(
+        F.to_date(F.max("action_time")).alias("last_payment_day"), F.count(F.lit(1)).alias("payment_count"),
+        F.sum("products").alias("product_count"))
+    values = {"recency_score": F.unix_date("last_payment_day").cast("bigint"),
+              "frequency_score": F.col("payment_count"), "volume_score": F.col("product_count")}
+    counts = users.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items()]))).groupBy(
+        "name", "value").agg(F.count(F.lit(1)).alias("users"))
+    named = Window.partitionBy("name")
+    lower = F.sum("users").over(named.orderBy("value")) - F.col("users")
+    fifths = F.floor(lower * 5 / F.sum("users").over(named))
+    scores = counts.select("name", "value", (fifths + 1).cast("int").alias("score"))
+    for name, value in values.items():
+        score = scores.where(F.col("name") == name).select(F.col("value").alias("_value"), F.col("score").alias(name))
+        users = users.join(F.broadcast(score), value == F.col("_value")).drop("_value")
+    return users

@@ -1,4 +1,4 @@
-"""Reports on what leads to a purchase, over the whole action log."""
+"""Reports on purchases and the customers who make them, over the whole action log."""
 
 from __future__ import annotations
 
@@ -23,3 +23,14 @@ def keyword_order_attribution(spark: SparkSession, root: str) -> DataFrame:
 def products_ordered_together(spark: SparkSession, root: str) -> DataFrame:
     """Products ordered in the same session, and how much more often than chance."""
     return purchases.products_ordered_together(actions(spark, root, "session_id", "order_product_ids"))
+
+
+def unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered products that their users haven't paid for by the end of the log, for reminders."""
+    return purchases.unpaid_orders(actions(spark, root, "user_id", "action_time", "click_product_id",
+                                           "order_product_ids", "pay_product_ids"))
+
+
+def customer_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How recently, how often and how much every paying customer buys, scored from 1 to 5."""
+    return purchases.customer_scores(actions(spark, root, "user_id", "action_time", "pay_product_ids"))

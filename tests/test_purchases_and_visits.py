@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
+from collections import Counter, deque
 
 from clicklens.operators import categories, purchases, visits
 from clicklens.plans.visit_reports import SITE_DAYS, take_in_partition
@@ -85,3 +87,36 @@ def test_ties_among_the_top_sessions_of_a_category(spark):
     top = categories.top_categories(categories.totals(counts), 1)
     got = categories.top_sessions_per_category(counts, top, 2)
     assert as_set(got) == {(5, 1, "a", 1), (5, 2, "b", 1)}
+
+
+def test_unpaid_units_against_settling_one_by_one(spark):
+    draw = random.Random(11)
+    rows = [{"user_id": draw.choice([1, 1, 1, 2, None]), "action_time": f"2026-03-02 9:{draw.randrange(60):02}:00",
+             "order_product_ids": draw.choice([None, "7", "7,7, 8", "x,8"]),
+             "pay_product_ids": draw.choice([None, "7", "8,7", "7,7,7", ""])} for _ in range(300)]
+    queues, ordered, unpaid = {}, Counter(), Counter()
+    for i, row in sorted(enumerate(rows), key=lambda r: (r[1]["action_time"], r[0])):
+        if row["user_id"] is None:
+            continue
+        for ids, is_order in ((row["pay_product_ids"], False), (row["order_product_ids"], True)):
+            for product in (int(p) for p in (ids or "").split(",") if p.strip().isdigit()):
+                open_units = queues.setdefault((row["user_id"], product), deque())
+                if is_order:
+                    open_units.append(i)
+                    ordered[i, product] += 1
+                elif open_units:
+                    open_units.popleft()
+    for (_, product), open_units in queues.items():
+        unpaid.update((i, product) for i in open_units)
+    got = purchases.unpaid_orders(clean_actions(actions(spark, *rows))).collect()
+    assert unpaid and len(got) == len(unpaid)
+    assert {(r.action_id, r.product_id): (r.ordered_units, r.unpaid_units) for r in got} == {
+        key: (ordered[key], n) for key, n in unpaid.items()}
+
+
+def test_customers_with_equal_values_score_alike(spark):
+    rows = [{"user_id": u, "pay_product_ids": ids, "action_time": f"2026-03-0{d} 9:00:00"}
+            for u, ids, d in ((1, "1", 2), (2, "1,1", 2), (3, "5", 3), (3, "x", 9), (4, "1,2,3", 4), (4, "1", 3), (None, "1", 2))]
+    got = {r[0]: (r.payment_count, r.product_count, r.recency_score, r.frequency_score, r.volume_score)
+           for r in purchases.customer_scores(clean_actions(actions(spark, *rows))).collect()}
+    assert got == {1: (1, 1, 1, 1, 1), 2: (1, 2, 1, 1, 3), 3: (1, 1, 3, 1, 1), 4: (2, 4, 4, 4, 4)}
