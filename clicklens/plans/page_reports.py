@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.operators import funnel
+from clicklens.operators import flows, funnel
 from clicklens.plans.inputs import actions
+from clicklens.plans.workspace import new_run_folder
 
 # The page flow the fixed reports follow.
 DEFAULT_FLOW = (1, 2, 3, 4, 5)
@@ -38,3 +39,8 @@ def conversion_report_text(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_page_conversion_report(spark: SparkSession, root: str) -> DataFrame:
     return funnel.daily_flow_conversion(page_actions(spark, root, "date"), DEFAULT_FLOW)
+
+
+def frequent_page_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Flows found in at least 1% of all sessions: candidates for page-conversion tasks."""
+    return flows.frequent_flows(page_actions(spark, root), new_run_folder(spark, "page-flows"))
