@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.columns import half_up_ratio, parse_id_list
 
-_CLICKED, _ORDERED, _PAID = 1, 2, 3
+_CLICKED, _ORDERED, _PAID = "click", "order", "payment"
 
 
-def _product_events(actions: DataFrame) -> DataFrame:
+def product_events(actions: DataFrame) -> DataFrame:
     """One row per product that an action clicks, orders or pays for."""
-    def events(ids, kind: int):
+    def events(ids, kind: str):
         return F.transform(F.coalesce(ids, F.array().cast("array<bigint>")),
-                           lambda p: F.struct(p.alias("product_id"), F.lit(kind).alias("kind")))
+                           lambda p: F.struct(p.alias("product_id"), F.lit(kind).alias("event")))
 
     clicked = F.filter(F.array("click_product_id"), lambda p: p.isNotNull())
     return actions.select("user_id", "action_time", "action_id", F.inline(F.concat(
@@ -39,15 +39,15 @@ def product_funnel(actions: DataFrame) -> DataFrame:
     # An action that both clicks and orders a product does not follow itself.
     at = F.struct("action_time", "action_id")
 
-    def follows(kind: int, step):
+    def follows(kind: str, step):
         first = F.min(F.when(step, at)).over(before)
-        return (F.col("kind") == kind) & F.coalesce(first < at, F.lit(False))
+        return (F.col("event") == kind) & F.coalesce(first < at, F.lit(False))
 
-    events = _product_events(actions.where(F.col("user_id").isNotNull()))
-    ordered = events.withColumn("ordered", follows(_ORDERED, F.col("kind") == _CLICKED))
+    events = product_events(actions.where(F.col("user_id").isNotNull()))
+    ordered = events.withColumn("ordered", follows(_ORDERED, F.col("event") == _CLICKED))
     paid = ordered.withColumn("paid", follows(_PAID, F.col("ordered")))
     users = paid.groupBy("user_id", "product_id").agg(
-        F.max(F.col("kind") == _CLICKED).alias("clicked"), F.max("ordered").alias("ordered"),
+        F.max(F.col("event") == _CLICKED).alias("clicked"), F.max("ordered").alias("ordered"),
         F.max("paid").alias("paid"))
     counts = users.where("clicked").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("clicked_users"), F.count_if("ordered").alias("ordered_users"),
@@ -114,10 +114,10 @@ def unpaid_orders(actions: DataFrame) -> DataFrame:
     matching unit by unit. The windows run over one user's orders and payments
     of one product. Actions without a user are ignored.
     """
-    units = _product_events(actions.where(F.col("user_id").isNotNull())).where(
-        F.col("kind") != _CLICKED).groupBy("user_id", "product_id", "action_time", "action_id").agg(
-        F.count_if(F.col("kind") == _ORDERED).alias("ordered_units"),
-        F.count_if(F.col("kind") == _PAID).alias("paid"))
+    units = product_events(actions.where(F.col("user_id").isNotNull())).where(
+        F.col("event") != _CLICKED).groupBy("user_id", "product_id", "action_time", "action_id").agg(
+        F.count_if(F.col("event") == _ORDERED).alias("ordered_units"),
+        F.count_if(F.col("event") == _PAID).alias("paid"))
     history = Window.partitionBy("user_id", "product_id")
     so_far = history.orderBy("action_time", "action_id").rowsBetween(Window.unboundedPreceding, 0)
     change = F.col("ordered_units") - F.col("paid")
