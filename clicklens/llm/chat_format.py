@@ -1,7 +1,7 @@
 """Format conversations for training and mark the tokens that carry a loss.
 
-A conversation is rendered whole and encoded once with the offset of every
-token. Turns and tokens are both in text order, so a binary search finds the
+A conversation is rendered whole and encoded once; the lengths of its tokens
+give the offset of every token. Turns and tokens are both in text order, so a binary search finds the
 tokens of each assistant text. Marks around texts are tokens of their own:
 no token lies partly inside a text.
 """
@@ -9,6 +9,7 @@ no token lies partly inside a text.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,11 +18,12 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import AddedToken, Tokenizer, processors
 
+from clicklens.llm.byte_pairs import BytePairCodec
 from clicklens.llm.frames import PIECE_BYTES
 
 TURN_START, TEXT_START, TURN_END = "<|im_start|>", "<|im_text|>", "<|im_end|>"
+_TURN_TAIL = f"{TURN_END}\n".encode()
 _TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_text\|>(.*?)<\|im_end\|>\n", re.DOTALL)
 
 
@@ -34,16 +36,16 @@ def unescaped(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
-def rendered(turns: list[tuple[str, str]]) -> tuple[str, np.ndarray]:
-    """The formatted conversation, and start and end of each turn's text in it."""
+def rendered(turns: list[tuple[str, str]]) -> tuple[bytes, np.ndarray]:
+    """The formatted conversation in UTF-8, and start and end of each turn's text in it."""
     parts, spans, at = [], [], 0
     for role, text in turns:
-        head = f"{TURN_START}{escaped(role)}{TEXT_START}"
-        text = escaped(text)
+        head = f"{TURN_START}{escaped(role)}{TEXT_START}".encode()
+        text = escaped(text).encode()
         spans.append((at + len(head), at + len(head) + len(text)))
-        parts += [head, text, TURN_END, "\n"]
-        at = spans[-1][1] + len(TURN_END) + 1
-    return "".join(parts), np.array(spans, dtype=np.int64).reshape(-1, 2)
+        parts += [head, text, _TURN_TAIL]
+        at = spans[-1][1] + len(_TURN_TAIL)
+    return b"".join(parts), np.array(spans, dtype=np.int64).reshape(-1, 2)
 
 
 def parsed(formatted: str) -> list[tuple[str, str]]:
@@ -52,14 +54,18 @@ def parsed(formatted: str) -> list[tuple[str, str]]:
 
 
 @lru_cache(maxsize=2)
-def chat_tokenizer(tokenizer_json: str) -> Tokenizer:
-    """The file's tokenizer with the three marks as tokens of their own and offsets that keep blanks."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-    tokenizer.add_special_tokens([AddedToken(mark, normalized=False) for mark in (TURN_START, TEXT_START, TURN_END)])
-    return tokenizer
+def chat_codec(tokenizer_json: str) -> tuple[BytePairCodec, np.ndarray]:
+    """The file's vocabulary with the three marks as tokens of their own, and each token's length in bytes."""
+    read = json.loads(tokenizer_json)
+    first = 1 + max([*read["model"]["vocab"].values(), *(token["id"] for token in read["added_tokens"])])
+    read["added_tokens"] += [{"id": first + i, "content": mark, "single_word": False, "lstrip": False, "rstrip": False,
+                              "normalized": False, "special": True}
+                             for i, mark in enumerate((TURN_START, TEXT_START, TURN_END))]
+    codec = BytePairCodec(json.dumps(read))
+    used = sorted({*read["model"]["vocab"].values(), *codec.special.values()})
+    sizes = np.zeros(used[-1] + 1, dtype=np.int64)
+    sizes[used] = [len(codec.decode_bytes([token])) for token in used]
+    return codec, sizes
 
 
 def loss_mask(starts: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -86,17 +92,17 @@ def formatted_conversations(turns: DataFrame, tokenizer_json: str, trained_role:
     columns = ("conv_id", "formatted", "tokens", "loss_mask")
 
     def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chat_tokenizer(tokenizer_json)
+        codec, sizes = chat_codec(tokenizer_json)
         rows = ((conv, role or "", text or "") for batch in batches
                 for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))))
         found, size = [], 0
         for conv, group in groupby(rows, key=lambda row: row[0]):
             group = [(role, text) for _, role, text in group]
             formatted, spans = rendered(group)
-            encoding = tokenizer.encode(formatted, add_special_tokens=False)
-            starts = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding.ids))
+            tokens = np.array(codec.encode_whole(formatted), dtype=np.int32)
+            starts = np.cumsum(sizes[tokens]) - sizes[tokens]
             trained = np.array([role == trained_role for role, _ in group])
-            found.append((conv, formatted, encoding.ids, loss_mask(starts, spans[trained])))
+            found.append((conv, formatted, tokens, loss_mask(starts, spans[trained])))
             size += len(formatted)
             if size > PIECE_BYTES:
                 yield batch_of(found)
@@ -123,14 +129,14 @@ def conversation_digests(formatted: DataFrame, tokenizer_json: str) -> DataFrame
     formatted_chars.
     """
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chat_tokenizer(tokenizer_json)
+        codec, _ = chat_codec(tokenizer_json)
         for batch in batches:
             rows = []
             for formatted, tokens, mask in zip(*(batch.column(c) for c in ("formatted", "tokens", "loss_mask"))):
                 formatted, ids = formatted.as_py(), tokens.values.to_numpy()
                 under = np.concatenate([[False], mask.values.to_numpy(zero_copy_only=False), [False]])
                 edges = np.flatnonzero(under[1:] != under[:-1]).reshape(-1, 2)
-                loss = "".join(unescaped(tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False))
+                loss = "".join(unescaped(codec.decode(ids[a:b].tolist()))
                                for a, b in edges)
                 turns = parsed(formatted)
                 digest = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode())
