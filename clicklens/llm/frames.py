@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
 
 from clicklens.plans.workspace import new_run_folder
@@ -27,6 +29,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def shared_files(path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a path of Spark's, and the path in it.
+
+    Hadoop calls object storage `s3a` or `s3n`, PyArrow `s3`.
+    """
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def small_side(side: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """`side`, marked for broadcast if it has at most `rows` rows; else left to a shuffled join.
 

@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
 
 from clicklens.llm import words
-from clicklens.llm.frames import pieces
+from clicklens.llm.frames import pieces, shared_files
 from clicklens.llm.suffix_sorting import SuffixQueue, shared_bytes, suffix_ranks
 from clicklens.plans.workspace import new_run_folder
 
@@ -143,7 +143,7 @@ def _shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 @lru_cache(maxsize=1)
 def _bitmap(path: str) -> np.ndarray:
     """the whole bitmap from the shared folder, 2**26 bytes whatever the corpus."""
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = shared_files(path)
     bits = np.zeros((MAP_PARTS, (1 << PART_BITS) // 8), dtype=np.uint8)
     for file in store.get_file_info(fs.FileSelector(name)):
         if file.base_name.startswith("part-"):

@@ -8,12 +8,13 @@ task needs to know about another.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clicklens.llm.frames import small_side, stored
 
+#: A larger repetition rate is split into equal parts of at most this size.
+LARGEST_RATE = 500
+
 
 def source_rates(docs: DataFrame, target: Column | str = "sqrt(characters)",
                  total_characters: int | None = None) -> DataFrame:
@@ -44,22 +45,27 @@ def _uniform(seed: int, *columns: Column | str) -> Column:
 def poisson_count(rate: Column, uniform: Column) -> Column:
     """The number k whose Poisson distribution function first reaches `uniform`.
 
-    Above a rate of 700, where exp(-rate) vanishes, the quantile of a logistic
-    distribution with the same mean and variance takes its place.
+    Beyond `LARGEST_RATE`, where exp(-rate) comes close to vanishing, several
+    counts of equal smaller rates are added up, which is a Poisson count, too.
+    The second and later ones take their numbers from a hash of `uniform`.
     """
     # State: steps so far, probability of exactly that many, and of at most that many.
-    start = F.struct(F.lit(0).alias("k"), F.exp(-rate).alias("p"), F.exp(-rate).alias("below"))
-
-    def step(state: Column, k: Column) -> Column:
-        p = state["p"] * rate / k
-        return F.when(state["below"] >= uniform, state).otherwise(
-            F.struct(k.cast("int").alias("k"), p.alias("p"), (state["below"] + p).alias("below")))
-
-    steps = F.sequence(F.lit(1), (rate + 12 * F.sqrt(rate) + 12).cast("int"))
-    exact = F.aggregate(steps, start, step, lambda state: state["k"])
-    odds = F.log(uniform / (1 - uniform))
-    large = F.greatest(F.lit(0), F.round(rate + F.sqrt(rate) * odds * (3 ** 0.5 / math.pi)).cast("int"))
-    return F.when(rate <= 0, F.lit(0)).when(rate <= 700, exact).otherwise(large)
+    def inverted(rate: Column, uniform: Column) -> Column:
+        # State: steps so far, probability of exactly that many, and of at most that many.
+        start = F.struct(F.lit(0).alias("k"), F.exp(-rate).alias("p"), F.exp(-rate).alias("below"))
+
+        def step(state: Column, k: Column) -> Column:
+            p = state["p"] * rate / k
+            return F.when(state["below"] >= uniform, state).otherwise(
+                F.struct(k.cast("int").alias("k"), p.alias("p"), (state["below"] + p).alias("below")))
+
+        steps = F.sequence(F.lit(1), (rate + 12 * F.sqrt(rate) + 12).cast("int"))
+        return F.aggregate(steps, start, step, lambda state: state["k"])
+
+    parts = F.ceil(rate / LARGEST_RATE).cast("int")
+    added = F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda total, part: total + inverted(
+        rate / parts, F.when(part == 1, uniform).otherwise(_uniform(0, uniform, part))))
+    return F.when(rate <= 0, F.lit(0)).when(rate <= LARGEST_RATE, inverted(rate, uniform)).otherwise(added)
 
 
 def mixed_sources(docs: DataFrame, target: Column | str = "sqrt(characters)",

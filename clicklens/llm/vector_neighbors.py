@@ -107,7 +107,8 @@ def _heap_merge(k: int):
 def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """The k nearest rows of `vectors` to each row of `queries` by Euclidean distance.
 
-    Both have vec_id and embedding (arrays of one length). Returns query_id,
+    Both have vec_id and embedding; usable vectors of different lengths raise a
+    ValueError. Returns query_id,
     rank (from 1), vec_id and score, the distance in double precision; nearest
     first, ties to the smaller vec_id. A query is not its own neighbour. With
     fewer than k candidates all are returned.
@@ -123,8 +124,11 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10) -> Data
             & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
 
     queries, vectors = usable(queries), usable(vectors)
-    blocks = lambda frame, rows: max(1, -(-frame.count() // rows))
-    across, down = blocks(queries, QUERY_BLOCK), blocks(vectors, CANDIDATE_BLOCK)
+    size = F.size("vector")
+    sizes = [frame.agg(F.count("*"), F.min(size), F.max(size)).first() for frame in (queries, vectors)]
+    if len({length for _, *lengths in sizes for length in lengths if length is not None}) > 1:
+        raise ValueError("all vectors must have one length")
+    across, down = (max(1, -(-count // rows)) for (count, *_), rows in zip(sizes, (QUERY_BLOCK, CANDIDATE_BLOCK)))
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.select("*", block(across).alias("across"), every(down).alias("down"))

@@ -15,10 +15,9 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
 
-from clicklens.llm.frames import small_side, stored
+from clicklens.llm.frames import shared_files, small_side, stored
 from clicklens.plans.workspace import new_run_folder
 
 #: Payload bytes of one row.
@@ -64,7 +63,7 @@ def _writer(folder: str):
             chunks = batch.column("chunk")
             for row, chunk in zip(batch.drop_columns(["chunk"]).to_pylist(), chunks):
                 if out is None:
-                    store, name = fs.FileSystem.from_uri(path)
+                    store, name = shared_files(path)
                     store.create_dir(name.rpartition("/")[0], recursive=True)
                     out = store.open_output_stream(name, compression=None)
                 if row["chunk_no"] == 0:
@@ -104,14 +103,15 @@ def written_archives(pages: DataFrame, folder: str | None = None, date: str = "2
     first = stored(rows.where(F.col("payload_bytes") >= least_revisit_bytes).groupBy("digest")
                    .agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages")).where("pages > 1")
                    .select("digest", "first_id"), "repeated-payloads")
-    chunks = F.expr(f"transform(sequence(0, cast(greatest(payload_bytes - 1, 0) div {CHUNK_BYTES} as int)), "
-                    f"i -> substring(payload, i * {CHUNK_BYTES} + 1, {CHUNK_BYTES}))")
+    last = F.floor(F.greatest(F.col("payload_bytes") - 1, F.lit(0)) / CHUNK_BYTES).cast("int")
+    # Each chunk is cut when its row is made: there is never a second copy of a payload.
     table = (rows.join(small_side(first), "digest", "left")
              .select("page_id", "url", "digest", "payload_bytes", F.lit(date).alias("date"),
                      F.when(F.coalesce(F.col("page_id") != F.col("first_id"), F.col("first_id").isNotNull()),
-                            F.col("first_id")).alias("refers_to"), chunks.alias("chunks"))
-             .select("page_id", "url", "digest", "payload_bytes", "date", "refers_to",
-                     (F.size("chunks") - 1).alias("last_chunk"), F.posexplode("chunks").alias("chunk_no", "chunk")))
+                            F.col("first_id")).alias("refers_to"), last.alias("last_chunk"), "payload")
+             .select("*", F.explode(F.sequence(F.lit(0), "last_chunk")).alias("chunk_no"))
+             .withColumn("chunk", F.substring("payload", F.col("chunk_no") * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES)))
+             .drop("payload"))
     return stored(table.mapInArrow(_writer(folder), "path string, records bigint"), "archive-list")
 
 
@@ -119,7 +119,7 @@ class _ArchiveStream:
     """The uncompressed bytes of an archive, a bounded part at a time."""
 
     def __init__(self, path: str):
-        store, name = fs.FileSystem.from_uri(path)
+        store, name = shared_files(path)
         self.file = store.open_input_stream(name, compression=None)
         self.member, self.raw, self.ready = zlib.decompressobj(wbits=31), b"", b""
 

@@ -200,6 +200,8 @@ def test_poisson_counts_and_mixture(spark, docs):
         "rate", source_mixing.poisson_count(F.col("rate"), F.col("u")).alias("k"))
     for row in drawn.groupBy("rate").agg(F.avg("k").alias("mean"), F.var_samp("k").alias("variance")).collect():
         assert abs(row["mean"] / row.rate - 1) < 0.05 and abs(row.variance / row.rate - 1) < 0.1
+    # A Poisson count of a large rate is nearly normal: its excess kurtosis is 1 / rate.
+    assert abs(drawn.where("rate = 900").agg(F.kurtosis("k")).first()[0]) < 0.25
     mixed = source_mixing.mixed_sources(docs, "if(source = 's1', 1, 0)")
     assert mixed.columns == docs.columns
     assert {r.source for r in mixed.collect()} == {"s1"}
