@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A-?[0-9]+\z"
+# The shape of a click, and of one whose numbers are too short to exceed any limit.
+_CLICK = r"\A-?[0-9]+ [^ ]+ [^ ]+ -?[0-9]+ -?[0-9]+\z"
+_PLAIN_CLICK = r"\A[0-9]{1,14} [^ ]+ [^ ]+ -?[0-9]{1,18} -?[0-9]{1,18}\z"
 # Milliseconds of 0001-01-01 and of the end of 9999-12-31, the dates that tables can hold.
 _FIRST_EPOCH, _LAST_EPOCH = -62_135_596_800_000, 253_402_300_799_999
 
@@ -28,14 +31,18 @@ def _epoch(c: Column) -> Column:
 
 
 def line_is_valid(line: Column | str = "line") -> Column:
-    """True when a message line is a valid click (see the module docstring)."""
+    """True when a message line is a valid click (see the module docstring).
+
+    Nearly every click matches one plain pattern; only other lines are split and
+    their numbers compared with the limits, which costs many times as much.
+    """
     col = F.col(line) if isinstance(line, str) else line
     parts = F.split(col, " ")
-    ok = (col.isNotNull() & (F.size(parts) == 5)
+    ok = ((F.size(parts) == 5)
           & (F.length(F.get(parts, 1)) > 0) & (F.length(F.get(parts, 2)) > 0)
           & _epoch(F.get(parts, 0)).isNotNull() & _integer(F.get(parts, 3)).isNotNull()
           & _integer(F.get(parts, 4)).isNotNull())
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(col.rlike(_PLAIN_CLICK) | (col.rlike(_CLICK) & ok), F.lit(False))
 
 
 def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
@@ -43,30 +50,17 @@ def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
     and `ad_id` parsed from its message line; the fields are null when the
     line is invalid.
 
-    The line is split once in its own projection, and the fields are
-    computed from that array, so each row is tokenised a single time.
+    Whether a line is valid depends on its text alone, so a filter on it runs
+    in the scan without taking the line apart.
     """
-    parts = df.withColumn("_parts", F.split(F.col(line), " "))
-    fields = parts.withColumn("_epoch", _epoch(F.get("_parts", 0))).withColumn(
-        "_province", F.get("_parts", 1)).withColumn("_city", F.get("_parts", 2)).withColumn(
-        "_user", _integer(F.get("_parts", 3))).withColumn("_ad", _integer(F.get("_parts", 4)))
-    valid = F.coalesce(
-        F.col(line).isNotNull() & (F.size("_parts") == 5)
-        & (F.length("_province") > 0) & (F.length("_city") > 0)
-        & F.col("_epoch").isNotNull() & F.col("_user").isNotNull() & F.col("_ad").isNotNull(),
-        F.lit(False))
-    flagged = fields.withColumn("valid", valid)
-    event_time = F.when(F.col("valid"), F.timestamp_millis("_epoch"))
-    typed = flagged.select(
-        *[c for c in df.columns], "valid",
-        event_time.alias("event_time"),
-        F.to_date(event_time).alias("date"),
-        F.when(F.col("valid"), F.col("_province")).alias("province"),
-        F.when(F.col("valid"), F.col("_city")).alias("city"),
-        F.when(F.col("valid"), F.col("_user")).alias("user_id"),
-        F.when(F.col("valid"), F.col("_ad")).alias("ad_id"),
-    )
-    return typed
+    flagged = df.withColumn("valid", line_is_valid(line))
+    fields = flagged.withColumn("_parts", F.when(F.col("valid"), F.split(F.col(line), " ")))
+    number = {i: F.get("_parts", i).try_cast("bigint") for i in (0, 3, 4)}
+    timed = fields.withColumn("event_time", F.timestamp_millis(number[0]))
+    return timed.select(
+        *df.columns, "valid", "event_time", F.to_date("event_time").alias("date"),
+        F.get("_parts", 1).alias("province"), F.get("_parts", 2).alias("city"),
+        number[3].alias("user_id"), number[4].alias("ad_id"))
 
 
 def parse_messages(lines: DataFrame) -> DataFrame:
@@ -91,8 +85,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     The aggregate on the line text combines map-side first, so a line that is
     delivered very often costs one row per map task in the shuffle.
     """
-    valid = parse_messages(lines).where(F.col("valid"))
-    return valid.groupBy("line").agg(
+    return lines.where(line_is_valid("line")).groupBy("line").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("received_at").alias("first_received_at"),
     )
@@ -106,3 +99,9 @@ def ad_clicks(lines: DataFrame) -> DataFrame:
     # Valid lines always carry a user; stating it keeps every use of this
     # frame identical, so Spark can reuse one shuffle for all of them.
     return parsed.where(F.col("user_id").isNotNull()).select("line", *CLICK_COLUMNS)
+
+
+def arrived_clicks(lines: DataFrame) -> DataFrame:
+    """`ad_clicks` with `first_received_at`, the arrival of each click's first message."""
+    parsed = with_parsed_line(distinct_lines(lines))
+    return parsed.select("line", *CLICK_COLUMNS, "first_received_at")
