@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from clicklens.sources.tables import AD_CLICK_LINES
 
 FOLDER = "topic_partition="
+# Bytes of a column and rows that a task holds while it reads a file.
+READ_BUFFER, READ_ROWS = 1 << 20, 16_384
 
 
 def append_messages(messages: DataFrame, path: str) -> None:
@@ -97,7 +99,9 @@ class TopicLogReader(DataSourceStreamReader):
     def read(self, partition: Segment) -> Iterator[pa.RecordBatch]:
         store, _ = _opened(self.path)
         with store.open_input_file(partition.file) as source:
-            for batch in pq.ParquetFile(source, coerce_int96_timestamp_unit="us").iter_batches():
+            # With a buffer size, columns are read piece by piece; without it, a row group's are held whole.
+            rows = pq.ParquetFile(source, coerce_int96_timestamp_unit="us", buffer_size=READ_BUFFER)
+            for batch in rows.iter_batches(batch_size=READ_ROWS):
                 offset = batch.column("topic_offset")
                 batch = batch.filter(pc.and_(pc.greater_equal(offset, partition.start), pc.less(offset, partition.end)))
                 if batch.num_rows:
