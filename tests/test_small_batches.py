@@ -30,3 +30,25 @@ def test_a_stream_of_small_batches_can_keep_its_state_in_few_partitions(spark, t
     assert job.table("ad_stat").count() == 1
     assert sorted(p.name for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_small_batch_is_counted_by_few_tasks_and_the_blacklist_stays_in_one_piece(spark, tmp_path):
+    # Clicks made up for this test: user 7 reaches the limit in the first batch, user 8 in the second.
+    job = AdClickStreamJob(spark, str(tmp_path), lambda: spark.range(5, 6).withColumnRenamed("id", "user_id"), threshold=3)
+    context = spark.sparkContext
+    for batch_id, user in enumerate((7, 8)):
+        rows = [(i, 0, i, dt.datetime(2026, 3, 2), f"{1772409600000 + i} P C {user if i < 3 else 100 + i} 1")
+                for i in range(50 * batch_id, 50 * batch_id + 50)]
+        rows += [(1000 + i, 0, 1000 + i, dt.datetime(2026, 3, 2), f"{1772409700000 + batch_id * 10 + i} P C {user} 1")
+                 for i in range(3)]
+        context.setJobGroup(f"small-batch-{batch_id}", "")
+        job.process_batch(spark.createDataFrame(rows, AD_CLICK_LINES).repartition(23), batch_id)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job_id in tracker.getJobIdsForGroup("small-batch-1") for s in tracker.getJobInfo(job_id).stageIds}
+    tasks = [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info]
+    # The batch is held in memory and looked over once; what follows runs in few tasks.
+    assert tasks.count(23) <= 2
+    assert sorted(r.user_id for r in job.table("ad_blacklist").collect()) == [5, 7, 8]
+    assert job.store.file_sets("ad_blacklist") == 1
+    assert job.table("ad_stat").groupBy().sum("click_count").first()[0] == 97
